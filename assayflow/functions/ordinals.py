@@ -39,3 +39,28 @@ def running_count(
     if not inclusive:
         total = total - F.col(hit)
     return work.withColumn(out_col, total.cast("long")).drop(blk, hit, "__within", "__offset")
+
+
+def running_max_before(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value: Column,
+    out_col: str,
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add `out_col`: the greatest `value` among earlier rows of the same group by `order_col` (null if none).
+
+    Same blocking as `running_count`: a bounded window inside each block of order values, block maxima combined
+    with a window over blocks, and the two joined back on (group, block).
+    """
+    blk = "__blk"
+    work = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block))).withColumn("__v", value)
+    in_block = Window.partitionBy(*group_cols, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    work = work.withColumn("__within", F.max("__v").over(in_block))
+    maxima = work.groupBy(*group_cols, blk).agg(F.max("__v").alias("__blk_max"))
+    before = Window.partitionBy(*group_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.withColumn("__prior", F.max("__blk_max").over(before)).drop("__blk_max")
+    work = work.join(offsets, on=[*group_cols, blk], how="left")
+    best = F.greatest(F.col("__prior"), F.col("__within"))
+    return work.withColumn(out_col, best).drop(blk, "__v", "__within", "__prior")
