@@ -19,18 +19,6 @@ CHANNEL_FIELDS = [f"ch{n}_{w}" for n in rules.CHANNELS for w in rules.CHANNEL_WO
 KEY_COLUMNS = ["root_sample_id", "rna_id", "result", "lab_id"]
 
 
-def _clean_header(header: Column) -> Column:
-    """Drop a leading byte-order mark and surrounding spaces; rename the short root-id header."""
-    cleaned = F.transform(header, lambda h: strip(F.regexp_replace(h, "^\ufeff", "")))
-    return F.transform(cleaned, lambda h: F.when(h == rules.ROOT_SAMPLE_ALIAS, F.lit(rules.ROOT_SAMPLE_HEADER)).otherwise(h))
-
-
-def _last_position(arr: Column, value: Column) -> Column:
-    """1-based position of the last occurrence (dictionary semantics: a repeated header's last column wins); 0 if absent."""
-    rev = F.array_position(F.reverse(arr), value)
-    return F.when(rev > 0, F.size(arr) - rev + 1).otherwise(F.lit(0)).cast("int")
-
-
 def _channel_pattern(n: int, word: str) -> str:
     return rules.CHANNEL_HEADER_PATTERN.format(n=n, word=word)
 
@@ -41,7 +29,11 @@ def _is_channel_header(h: Column) -> Column:
 
 def file_layouts(files: DataFrame, lines: DataFrame, centres: DataFrame, add_lab_id: bool = False) -> DataFrame:
     """One row per report file with lines: its raw and cleaned header, acceptance, missing names, and the
-    positions of every column the row checks need (resolved once per file, not per row)."""
+    positions of every column the row checks need.
+
+    Header cells are exploded with their positions and resolved in one aggregate per file, so each name is cleaned
+    once and every position is a plain aggregate over a file's few header cells.
+    """
     required = list(rules.REQUIRED_HEADERS) + ([] if add_lab_id else [rules.LAB_HEADER])
     summaries = file_summaries(lines.join(files.select("file_id"), "file_id", "left_semi"))
     cdim = broadcast_if_small(
@@ -55,49 +47,44 @@ def file_layouts(files: DataFrame, lines: DataFrame, centres: DataFrame, add_lab
             "prefix",
         )
     )
-    hdr = (
-        files.select("file_id", "centre_name", "file_name")
-        .join(summaries, "file_id")
-        .join(cdim, "centre_name", "left")
-        .withColumn("header", F.coalesce(split_cells("header_record"), F.array().cast("array<string>")))
-        .withColumn("clean", _clean_header(F.col("header")))
-    )
-    req = F.array(*[F.lit(r) for r in required])
-    core = F.array(*[F.lit(c) for c in list(rules.CORE_COLUMNS) + rules.IGNORED_HEADERS])
-    cols = [
-        "file_id",
-        "centre_name",
-        "file_name",
-        "unreadable",
-        "header",
-        F.col("clean").alias("clean_header"),
-        F.array_sort(F.array_except(req, F.col("clean"))).alias("missing"),
-        "barcode_field",
-        "barcode_regex",
-        "lab_id_default",
-        "data_source",
-        "centre_order",
-        "prefix",
-        F.array_sort(
-            F.array_distinct(F.filter(F.col("clean"), lambda h: ~F.array_contains(core, h) & ~_is_channel_header(h)))
-        ).alias("unexpected_columns"),
-        _last_position(F.col("clean"), F.col("barcode_field")).alias("pos_barcode"),
+    file_cols = [
+        "file_id", "centre_name", "file_name", "unreadable", "barcode_field", "barcode_regex", "lab_id_default",
+        "data_source", "centre_order", "prefix",
+    ]
+    hdr = files.select("file_id", "centre_name", "file_name").join(summaries, "file_id").join(cdim, "centre_name", "left")
+    cells = hdr.select(*file_cols, F.posexplode_outer(split_cells("header_record")).alias("p", "raw"))
+    cells = cells.withColumn("name", _clean_name(F.col("raw"))).withColumn("pos", (F.col("p") + 1).cast("int"))
+    known = F.array(*[F.lit(c) for c in list(rules.CORE_COLUMNS) + rules.IGNORED_HEADERS])
+    unexpected = F.col("name").isNotNull() & ~F.array_contains(known, F.col("name")) & ~_is_channel_header(F.col("name"))
+    aggs = [
+        _ordered_list("raw").alias("header"),
+        _ordered_list("name").alias("clean_header"),
+        F.array_sort(F.collect_set(F.when(unexpected, F.col("name")))).alias("unexpected_columns"),
+        F.coalesce(F.max(F.when(F.col("name") == F.col("barcode_field"), F.col("pos"))), F.lit(0)).alias("pos_barcode"),
     ]
     for header, name in rules.CORE_COLUMNS.items():
-        cols.append(_last_position(F.col("clean"), F.lit(header)).alias(f"pos_{name}"))
+        aggs.append(F.coalesce(F.max(F.when(F.col("name") == header, F.col("pos"))), F.lit(0)).alias(f"pos_{name}"))
     for field in CHANNEL_FIELDS:
         n, word = int(field[2]), field.split("_")[1]
         pattern = _channel_pattern(n, word)
-        cols.append(
-            F.filter(
-                F.transform(F.col("clean"), lambda h, i: F.when(h.rlike(pattern), i + 1)),
-                lambda p: p.isNotNull(),
-            ).alias(f"pos_{field}")
-        )
-    out = hdr.select(*cols)
+        aggs.append(F.array_sort(F.collect_list(F.when(F.col("name").rlike(pattern), F.col("pos")))).alias(f"pos_{field}"))
+    out = cells.groupBy(*file_cols).agg(*aggs)
+    req = F.array(*[F.lit(r) for r in required])
+    out = out.withColumn("missing", F.array_sort(F.array_except(req, F.col("clean_header"))))
     return out.withColumn("accepted", F.size("missing") == 0)
 
 
+def _clean_name(h: Column) -> Column:
+    cleaned = strip(F.regexp_replace(h, "^\ufeff", ""))
+    return F.when(cleaned == rules.ROOT_SAMPLE_ALIAS, F.lit(rules.ROOT_SAMPLE_HEADER)).otherwise(cleaned)
+
+
+def _ordered_list(col: str) -> Column:
+    """The values of `col` in header position order (empty for a file without a header)."""
+    pairs = F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", F.col(col).alias("v")))))
+    return F.transform(pairs, lambda x: x["v"])
+
+
 def _cell(pos: str) -> Column:
     """The cell at a resolved header position; null when the header is absent or the record is short."""
     return F.when(F.col(pos) > 0, F.try_element_at(F.col("cells"), F.col(pos)))
@@ -271,10 +258,8 @@ def dedupe_flags(judged: DataFrame) -> DataFrame:
     The first valid line per (file, key) comes from an aggregate (partial aggregation absorbs hot keys) joined back
     null-safely on the key.
     """
-    kept = (
-        judged.filter("fully_valid")
-        .groupBy("file_id", *KEY_COLUMNS)
-        .agg(F.min("line_number").alias("__kept_line"))
+    kept = judged.groupBy("file_id", *KEY_COLUMNS).agg(
+        F.min(F.when(F.col("fully_valid"), F.col("line_number"))).alias("__kept_line")
     )
     cond = [judged["file_id"] == kept["file_id"]] + [judged[c].eqNullSafe(kept[c]) for c in KEY_COLUMNS]
     out = judged.join(kept, cond, "left").drop(kept["file_id"])
