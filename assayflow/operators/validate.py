@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import rules
-from assayflow.functions.columns import blank_to_null, broadcast_if_small, first_code, strip
+from assayflow.functions.columns import broadcast_if_small, first_code, strip, strip_sql
 from assayflow.functions.wells import pad_report_well
-from assayflow.sources.reports import file_summaries, numbered_records, split_cells
+from assayflow.sources.reports import file_summaries, numbered_records, raw_cells, split_cells
 
 CHANNEL_FIELDS = [f"ch{n}_{w}" for n in rules.CHANNELS for w in rules.CHANNEL_WORDS]
 KEY_COLUMNS = ["root_sample_id", "rna_id", "result", "lab_id"]
@@ -85,107 +85,137 @@ def _ordered_list(col: str) -> Column:
     return F.transform(pairs, lambda x: x["v"])
 
 
-def _cell(pos: str) -> Column:
-    """The cell at a resolved header position; null when the header is absent or the record is short."""
-    return F.when(F.col(pos) > 0, F.try_element_at(F.col("cells"), F.col(pos)))
+def unquote_sql(x: str) -> str:
+    """SQL text: a CSV cell without its surrounding quotes, doubled quotes made single."""
+    return (
+        f"CASE WHEN startswith({x}, '\"') AND endswith({x}, '\"') AND length({x}) >= 2 "
+        f"THEN replace(substring({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END"
+    )
+
+
+def _cell_sql(pos: str) -> str:
+    """SQL text: the unquoted cell at a 1-based position of the record; null past the record's end."""
+    return unquote_sql(f"try_element_at(raw_cells, {pos})")
+
+
+def _cell(pos_col: str) -> Column:
+    """The cell under a resolved header position; null when the header is absent or the record is short."""
+    return F.expr(f"CASE WHEN {pos_col} > 0 THEN {_cell_sql(pos_col)} END")
+
+
+def _core_value(pos_col: str) -> Column:
+    """The trimmed cell under a resolved header position."""
+    return F.expr(f"CASE WHEN {pos_col} > 0 THEN {strip_sql(_cell_sql(pos_col))} END")
+
+
+def _channel_raw(field: str) -> Column:
+    """Last non-empty trimmed cell under the headers matching one channel field.
+
+    One or two matching headers (the usual layouts) are resolved with plain expressions; more fall back to a
+    scan over the positions.
+    """
+    arr = f"pos_{field}"
 
+    def value(i: int) -> str:
+        return f"nullif({strip_sql(_cell_sql(f'element_at({arr}, {i})'))}, '')"
 
-def _channel_value(field: str) -> Column:
-    """Last non-empty trimmed cell under the headers matching one channel field; 'unknown' becomes null."""
-    vals = F.transform(F.col(f"pos_{field}"), lambda p: blank_to_null(F.try_element_at(F.col("cells"), p)))
-    last = F.try_element_at(F.filter(vals, lambda v: v.isNotNull()), F.lit(-1))
-    return F.when(F.lower(last) == "unknown", F.lit(None).cast("string")).otherwise(last)
+    scan = (
+        f"try_element_at(filter(transform({arr}, p -> nullif({strip_sql(_cell_sql('p'))}, '')), "
+        f"v -> v IS NOT NULL), -1)"
+    )
+    return F.expr(
+        f"CASE size({arr}) WHEN 0 THEN CAST(NULL AS STRING) WHEN 1 THEN {value(1)} "
+        f"WHEN 2 THEN coalesce({value(2)}, {value(1)}) ELSE {scan} END"
+    )
 
 
-def _cq_checks(text: Column) -> tuple[Column, Column, Column]:
-    """(not a number, out of range, exact decimal value) for one trimmed Cq text."""
+def _cq_checks(text: Column, dec: Column) -> tuple[Column, Column]:
+    """(not a number, out of range) for one trimmed Cq text and its decimal value."""
     is_num = text.rlike(rules.CQ_NUMBER_PATTERN)
     is_special = text.rlike(rules.CQ_SPECIAL_PATTERN)
     not_number = text.isNotNull() & ~is_num & ~is_special
-    dec = text.try_cast("decimal(38,34)")
     negative = text.rlike("^-[0.]*[1-9]")
     out_of_range = text.isNotNull() & (
         is_special
         | (is_num & (dec.isNull() | (dec < F.lit(rules.CQ_MIN)) | (dec > F.lit(rules.CQ_MAX)) | negative))
     )
-    return not_number, out_of_range, dec
+    return not_number, out_of_range
 
 
 def _parse_test_date(text: Column) -> Column:
-    """Timestamp from either accepted layout; null when neither matches or the date is impossible."""
-    iso = F.try_to_timestamp(
-        F.concat_ws(
-            " ",
-            F.concat_ws("-", F.regexp_extract(text, rules.DATE_ISO_PATTERN, 1), F.regexp_extract(text, rules.DATE_ISO_PATTERN, 2), F.regexp_extract(text, rules.DATE_ISO_PATTERN, 3)),
-            F.regexp_extract(text, rules.DATE_ISO_PATTERN, 4),
-        ),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    )
-    dayfirst = F.try_to_timestamp(
-        F.concat_ws(
-            " ",
-            F.concat_ws("/", F.regexp_extract(text, rules.DATE_DAY_FIRST_PATTERN, 1), F.regexp_extract(text, rules.DATE_DAY_FIRST_PATTERN, 2), F.regexp_extract(text, rules.DATE_DAY_FIRST_PATTERN, 3)),
-            F.regexp_extract(text, rules.DATE_DAY_FIRST_PATTERN, 4),
-        ),
-        F.lit("dd/MM/yyyy HH:mm"),
+    """Timestamp from either accepted layout; null when neither matches or the date is impossible.
+
+    Runs of spaces are collapsed first, so each layout is one strict pattern and one strict parse.
+    """
+    one = F.regexp_replace(text, " +", " ")
+    iso = one.rlike(r"^\d{4}-\d{2}-\d{2} [0-2]\d:[0-5]\d:[0-5]\d( UTC)?$")
+    day_first = one.rlike(r"^\d{2}/\d{2}/\d{4} [0-2]\d:[0-5]\d$")
+    return (
+        F.when(iso, F.try_to_timestamp(F.substring(one, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")))
+        .when(day_first, F.try_to_timestamp(one, F.lit("dd/MM/yyyy HH:mm")))
     )
-    return F.when(text.rlike(rules.DATE_ISO_PATTERN), iso).when(text.rlike(rules.DATE_DAY_FIRST_PATTERN), dayfirst)
 
 
 def layout_records(files: DataFrame, lines: DataFrame, centres: DataFrame, add_lab_id: bool = False) -> DataFrame:
     """Data records of readable files with their file layout attached (one join on file_id)."""
     layouts = file_layouts(files, lines, centres, add_lab_id).filter(~F.col("unreadable"))
     records = numbered_records(lines.join(files.select("file_id"), "file_id", "left_semi")).filter(F.col("line_number") >= 2)
-    return records.join(layouts, "file_id").withColumn("cells", split_cells("record"))
+    return records.join(layouts, "file_id").withColumn("raw_cells", raw_cells("record"))
 
 
 def judge_records(records: DataFrame, add_lab_id: bool = False) -> DataFrame:
     """Every check of a report record as columns, without the in-file duplicate rule.
 
     Adds trimmed core values, channel values, typed Cq and date, plate and well, each check's code, the first
-    rejecting code before and after the duplicate rule's place in the order, and `fully_valid`.
+    rejecting code after the duplicate rule's place in the order (`late_code`), and `fully_valid`. Columns are added
+    in a few projections, each depending only on the ones before.
     """
-    df = records
     raw_root = _cell("pos_root_sample_id")
     raw_result = _cell("pos_result")
     raw_barcode = _cell("pos_barcode")
-    all_blank = F.forall(F.col("cells"), lambda c: c == "")
-    df = df.withColumn(
-        "required_code",
-        first_code(
+    all_blank = F.col("record").rlike('^(?:"")?(?:,(?:"")?)*$')
+    first: dict[str, Column] = {
+        "required_code": first_code(
             (all_blank, 1),
             (raw_root.isNull() | (raw_root == ""), 3),
             (raw_result.isNull() | (raw_result == ""), 3),
             (raw_barcode.isNull() | (raw_barcode == ""), 4),
         ),
-    )
+        "__barcode": strip(raw_barcode),
+    }
     for name in rules.CORE_COLUMNS.values():
-        df = df.withColumn(name, strip(_cell(f"pos_{name}")))
+        first[name] = _core_value(f"pos_{name}")
+    for field in CHANNEL_FIELDS:
+        first[field] = _channel_raw(field)
+    df = records.withColumns(first)
+    # 'unknown' in any case means no value.
+    df = df.withColumns(
+        {f: F.when(F.lower(F.col(f)) == "unknown", F.lit(None).cast("string")).otherwise(F.col(f)) for f in CHANNEL_FIELDS}
+    )
+
+    pattern = F.concat(F.lit("^(?:"), F.col("barcode_regex"), F.lit(")$"))
+    second: dict[str, Column] = {
+        "__bc_pattern": pattern,
+        "__bc_match": F.coalesce(F.regexp_like(F.col("__barcode"), pattern), F.lit(False)),
+        "date_tested_ts": _parse_test_date(F.col("date_tested")),
+    }
     if add_lab_id:
-        df = df.withColumn("lab_defaulted", F.col("lab_id").isNull() | (F.col("lab_id") == ""))
-        df = df.withColumn("lab_id", F.when(F.col("lab_defaulted"), F.col("lab_id_default")).otherwise(F.col("lab_id")))
+        defaulted = F.col("lab_id").isNull() | (F.col("lab_id") == "")
+        second["lab_defaulted"] = defaulted
+        second["lab_id"] = F.when(defaulted, F.col("lab_id_default")).otherwise(F.col("lab_id"))
     else:
-        df = df.withColumn("lab_defaulted", F.lit(False))
-    for field in CHANNEL_FIELDS:
-        df = df.withColumn(field, _channel_value(field))
+        second["lab_defaulted"] = F.lit(False)
+    for n in rules.CHANNELS:
+        second[f"ch{n}_cq_value"] = F.col(f"ch{n}_cq").try_cast("decimal(38,34)")
+    df = df.withColumns(second)
+
     not_numbers, out_of_ranges = [], []
     for n in rules.CHANNELS:
-        not_number, out_of_range, dec = _cq_checks(F.col(f"ch{n}_cq"))
+        not_number, out_of_range = _cq_checks(F.col(f"ch{n}_cq"), F.col(f"ch{n}_cq_value"))
         not_numbers.append(not_number)
         out_of_ranges.append(out_of_range)
-        df = df.withColumn(f"ch{n}_cq_value", dec)
     any_not_number = not_numbers[0] | not_numbers[1] | not_numbers[2] | not_numbers[3]
     any_out = out_of_ranges[0] | out_of_ranges[1] | out_of_ranges[2] | out_of_ranges[3]
-    df = df.withColumn("cq_code", F.when(any_not_number, F.lit(19)).when(any_out, F.lit(20)).cast("int"))
-    for n in rules.CHANNELS:
-        df = df.withColumn(f"ch{n}_cq_value", F.when(F.col("cq_code").isNull(), F.col(f"ch{n}_cq_value")))
-    date_text = F.col("date_tested")
-    parsed = _parse_test_date(date_text)
-    df = df.withColumn("date_tested_ts", parsed)
-    df = df.withColumn(
-        "date_code",
-        F.when(date_text.isNotNull() & (date_text != "") & F.col("date_tested_ts").isNull(), F.lit(27)).cast("int"),
-    )
     results = F.array(*[F.lit(v) for v in rules.RESULTS])
     targets = F.array(*[F.lit(v) for v in rules.CHANNEL_TARGETS])
     ch_results = F.array(*[F.lit(v) for v in rules.CHANNEL_RESULTS])
@@ -197,33 +227,31 @@ def judge_records(records: DataFrame, add_lab_id: bool = False) -> DataFrame:
         bad_target = t if bad_target is None else bad_target | t
         bad_ch_result = r if bad_ch_result is None else bad_ch_result | r
     bad_result = ~F.coalesce(F.array_contains(results, F.col("result")), F.lit(False))
-    df = df.withColumn(
-        "vocab_code",
-        F.when(bad_result, F.lit(16)).when(bad_target, F.lit(17)).when(bad_ch_result, F.lit(18)).cast("int"),
-    )
     ch_res = [F.col(f"ch{n}_result") for n in rules.CHANNELS]
     any_ch = ch_res[0].isNotNull() | ch_res[1].isNotNull() | ch_res[2].isNotNull() | ch_res[3].isNotNull()
     any_pos = F.coalesce(ch_res[0] == "Positive", F.lit(False))
     for c in ch_res[1:]:
         any_pos = any_pos | F.coalesce(c == "Positive", F.lit(False))
-    df = df.withColumn(
-        "consistency_code",
-        F.when(F.coalesce(F.col("result") == "Positive", F.lit(False)) & any_ch & ~any_pos, F.lit(21)).cast("int"),
-    )
-    df = df.withColumn("__barcode", strip(raw_barcode))
-    df = df.withColumn("__bc_pattern", F.concat(F.lit("^(?:"), F.col("barcode_regex"), F.lit(")$")))
-    df = df.withColumn("__bc_match", F.coalesce(F.regexp_like(F.col("__barcode"), F.col("__bc_pattern")), F.lit(False)))
-    df = df.withColumn("plate_barcode", F.when(F.col("__bc_match"), F.expr("regexp_extract(__barcode, __bc_pattern, 1)")))
-    df = df.withColumn(
-        "coordinate", F.when(F.col("__bc_match"), pad_report_well(F.expr("regexp_extract(__barcode, __bc_pattern, 2)")))
-    )
-    df = df.withColumn("barcode_code", F.when(~F.col("__bc_match"), F.lit(9)).cast("int"))
-    df = df.drop("__bc_match", "__bc_pattern")
-    pre_placeholder = F.coalesce(F.lower(F.col("root_sample_id")) == "empty", F.lit(False))
-    df = df.withColumn("placeholder", pre_placeholder)
-    df = df.withColumn(
-        "late_code",
-        F.coalesce(
+    date_text = F.col("date_tested")
+    matched = F.col("__bc_match")
+    third: dict[str, Column] = {
+        "cq_code": F.when(any_not_number, F.lit(19)).when(any_out, F.lit(20)).cast("int"),
+        "date_code": F.when(
+            date_text.isNotNull() & (date_text != "") & F.col("date_tested_ts").isNull(), F.lit(27)
+        ).cast("int"),
+        "vocab_code": F.when(bad_result, F.lit(16)).when(bad_target, F.lit(17)).when(bad_ch_result, F.lit(18)).cast("int"),
+        "consistency_code": F.when(
+            F.coalesce(F.col("result") == "Positive", F.lit(False)) & any_ch & ~any_pos, F.lit(21)
+        ).cast("int"),
+        "plate_barcode": F.when(matched, F.expr("regexp_extract(__barcode, __bc_pattern, 1)")),
+        "coordinate": F.when(matched, pad_report_well(F.expr("regexp_extract(__barcode, __bc_pattern, 2)"))),
+        "barcode_code": F.when(~matched, F.lit(9)).cast("int"),
+        "placeholder": F.coalesce(F.lower(F.col("root_sample_id")) == "empty", F.lit(False)),
+    }
+    df = df.withColumns(third).drop("__bc_match", "__bc_pattern")
+
+    fourth: dict[str, Column] = {
+        "late_code": F.coalesce(
             F.col("date_code"),
             F.when(F.col("vocab_code") == 16, F.lit(16)),
             F.when(F.col("vocab_code") == 17, F.lit(17)),
@@ -232,24 +260,22 @@ def judge_records(records: DataFrame, add_lab_id: bool = False) -> DataFrame:
             F.col("consistency_code"),
             F.col("barcode_code"),
         ).cast("int"),
-    )
-    df = df.withColumn(
+    }
+    for n in rules.CHANNELS:
+        fourth[f"ch{n}_cq_value"] = F.when(F.col("cq_code").isNull(), F.col(f"ch{n}_cq_value"))
+    empty = F.array().cast("array<int>")
+    fourth["notes"] = F.concat(
+        F.when(F.col("lab_defaulted"), F.array(F.lit(12))).otherwise(empty),
+        F.when(F.size("unexpected_columns") > 0, F.array(F.lit(13))).otherwise(empty),
+    ).cast("array<int>")
+    df = df.withColumns(fourth)
+    return df.withColumn(
         "fully_valid",
         F.col("required_code").isNull()
         & F.coalesce(F.col("cq_code") != 19, F.lit(True))
         & ~F.col("placeholder")
         & F.col("late_code").isNull(),
     )
-    notes = F.array_sort(
-        F.filter(
-            F.array(
-                F.when(F.col("lab_defaulted"), F.lit(12)),
-                F.when(F.size("unexpected_columns") > 0, F.lit(13)),
-            ),
-            lambda c: c.isNotNull(),
-        )
-    ).cast("array<int>")
-    return df.withColumn("notes", notes)
 
 
 def dedupe_flags(judged: DataFrame) -> DataFrame:

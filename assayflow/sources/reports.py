@@ -22,9 +22,14 @@ CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
 CELL_PATTERN = ',((?:"[^"]*+")++|[^,]*+)'
 
 
+def raw_cells(record_col: str) -> F.Column:
+    """Cells of one CSV record as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), F.col(record_col)), F.lit(CELL_PATTERN), F.lit(1))
+
+
 def split_cells(record_col: str) -> F.Column:
     """Cells of one CSV record, unquoted and untrimmed."""
-    raw = F.expr(f"regexp_extract_all(concat(',', {record_col}), '{CELL_PATTERN}', 1)")
+    raw = raw_cells(record_col)
     return F.transform(
         raw,
         lambda c: F.when(
