@@ -58,29 +58,45 @@ def classify_files(files: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def file_states(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+ARRIVAL_ORDER = ["modified_at", "file_id"]
+
+
+def file_states(
+    candidates: DataFrame,
+    lines: DataFrame,
+    seen: DataFrame | None = None,
+    order: list[str] | None = None,
+) -> DataFrame:
     """State per candidate file: 'ignored', 'copy' (content seen earlier at the centre), 'refused', or 'new'.
 
     `candidates` are classified files (with centre columns). The first non-ignored file per (centre, checksum) in
-    run order is the original; it is found with an aggregate and joined back.
+    `order` (run order by default) is the original; it is found with an aggregate and joined back. `seen` holds
+    (centre_name, md5) of content handled by earlier runs or triggers, which makes any file with it a copy.
     """
+    order = order or FILE_ORDER
     sums = file_checksums(candidates.select("file_id"), lines)
     df = candidates.join(sums, "file_id")
     df = df.withColumn("ignored", F.coalesce(F.array_contains("ignored_files", F.col("file_name")), F.lit(False)))
     firsts = (
         df.filter(~F.col("ignored"))
         .groupBy("centre_name", "md5")
-        .agg(F.min(F.struct(*FILE_ORDER)).alias("__first"))
-        .select("centre_name", "md5", F.col("__first.file_id").alias("__first_id"))
+        .agg(F.min(F.struct(*order, F.col("file_id").alias("__id"))).alias("__first"))
+        .select("centre_name", "md5", F.col("__first.__id").alias("__first_id"))
     )
     df = df.join(firsts, ["centre_name", "md5"], "left")
+    if seen is not None:
+        earlier = seen.select("centre_name", "md5").distinct().withColumn("__seen", F.lit(True))
+        df = df.join(earlier, ["centre_name", "md5"], "left")
+    else:
+        df = df.withColumn("__seen", F.lit(None).cast("boolean"))
     state = (
         F.when(F.col("ignored"), F.lit("ignored"))
+        .when(F.coalesce(F.col("__seen"), F.lit(False)), F.lit("copy"))
         .when(F.col("__first_id") != F.col("file_id"), F.lit("copy"))
         .when(F.col("is_unconsolidated") & ~F.col("is_consolidated") & F.col("skip_unconsolidated"), F.lit("refused"))
         .otherwise(F.lit("new"))
     )
-    return df.withColumn("state", state).drop("__first_id", "ignored")
+    return df.withColumn("state", state).drop("__first_id", "ignored", "__seen")
 
 
 def duplicate_report_files(files: DataFrame, lines: DataFrame) -> DataFrame:

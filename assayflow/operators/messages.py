@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions import rules
 from assayflow.functions.columns import broadcast_if_small, utc
+from assayflow.functions.ids import object_id_from, uuid_from
 from assayflow.functions.wells import pad_message_well
 from assayflow.session import cut_lineage
 from assayflow.sources.messages import iso_time
@@ -314,3 +315,46 @@ def message_import_log(creates: DataFrame, admission: DataFrame, feedback: DataF
         F.coalesce(F.size("errors"), F.lit(0)).cast("int").alias("error_count"),
         when.alias("date"),
     )
+
+
+def admitted_plates(admitted: DataFrame, source_plates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plate UUID per admitted message's plate: the registered one, or a new registration.
+
+    Returns (plate_barcode -> plate_uuid for all admitted plates, new source-plate rows stamped with the time of the
+    first message naming the plate).
+    """
+    known = source_plates.groupBy(F.col("barcode").alias("plate_barcode")).agg(
+        F.min_by(F.col("plate_uuid"), F.col("created_at")).alias("plate_uuid")
+    )
+    plates = admitted.groupBy("plate_barcode").agg(
+        F.min_by(F.struct("lab_id", "message_time"), F.col("seq")).alias("__first")
+    )
+    j = plates.join(known, "plate_barcode", "left")
+    new = j.filter(F.col("plate_uuid").isNull()).select(
+        F.col("plate_barcode").alias("barcode"),
+        uuid_from(F.col("plate_barcode"), salt="plate").alias("plate_uuid"),
+        F.col("__first.lab_id").alias("lab_id"),
+        F.col("__first.message_time").alias("created_at"),
+        F.col("__first.message_time").alias("updated_at"),
+    )
+    uuids = j.select("plate_barcode", F.coalesce(F.col("plate_uuid"), uuid_from(F.col("plate_barcode"), salt="plate")).alias("plate_uuid"))
+    return uuids, new
+
+
+def store_rows(admitted: DataFrame, plate_uuids: DataFrame, columns: list[str]) -> DataFrame:
+    """Admitted message samples in sample-store shape (created and changed at their message's time)."""
+    j = admitted.join(plate_uuids, "plate_barcode", "left")
+    values = {
+        "sample_id": object_id_from(F.col("message_uuid"), F.col("sample_index"), salt="message-sample"),
+        "created_at": F.col("message_time"),
+        "updated_at": F.col("message_time"),
+    }
+    out = []
+    for c in columns:
+        if c in values:
+            out.append(values[c].alias(c))
+        elif c in j.columns:
+            out.append(F.col(c))
+        else:
+            out.append(F.lit(None).alias(c))
+    return j.select(*out)

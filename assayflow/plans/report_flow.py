@@ -39,6 +39,8 @@ class ReportFlow:
         scheduled_only: bool = True,
         max_age_days: int | None = None,
         with_store_steps: bool = True,
+        seen: DataFrame | None = None,
+        arrival_order: bool = False,
     ):
         self.t = tables
         self.run_time = run_time
@@ -46,6 +48,8 @@ class ReportFlow:
         self.scheduled_only = scheduled_only
         self.max_age_days = max_age_days
         self.with_store_steps = with_store_steps
+        self.seen = seen
+        self.order = file_ops.ARRIVAL_ORDER if arrival_order else file_ops.FILE_ORDER
 
     # Triage -----------------------------------------------------------------------------------------------
     @cached_property
@@ -58,7 +62,7 @@ class ReportFlow:
 
     @cached_property
     def states(self) -> DataFrame:
-        return cut_lineage(file_ops.file_states(self.candidates, self.t.report_lines))
+        return cut_lineage(file_ops.file_states(self.candidates, self.t.report_lines, self.seen, self.order))
 
     @cached_property
     def read_files(self) -> DataFrame:

@@ -16,6 +16,7 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,7 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def configure(spark: SparkSession) -> None:
     """Apply the runtime settings that can change on a live session."""
     for key, value in BASE_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
