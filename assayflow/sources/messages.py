@@ -11,6 +11,11 @@ from pyspark.sql import types as T
 
 from assayflow.functions import rules
 
+# The envelope of one delivery on the feed.
+ENVELOPE_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("subject", T.StringType()), T.StructField("body", T.StringType())]
+)
+
 SAMPLE_SCHEMA = T.StructType(
     [
         T.StructField("sampleUuid", T.StringType()),

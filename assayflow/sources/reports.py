@@ -12,9 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK = 8192
 
+# One row per report file found in a centre's drop folder.
+REPORT_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("centre_name", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+    ]
+)
+
 # Control characters that make a file unreadable: all C0 and C1 controls except tab, carriage return and newline.
 CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from assayflow.operators import messages as msg
 from assayflow.operators import picklist, updates
 from assayflow.plans.message_flow import MessageFlow
+from assayflow.sources.messages import ENVELOPE_SCHEMA
 from assayflow.sources.tables import Tables
 from assayflow.streaming.state import BatchState
 
@@ -41,8 +42,7 @@ UPDATE_STORES = ["stored_samples", "pick_wells"]
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of message envelopes (seq, subject, body) landing as Parquet files in `folder`."""
-    schema = spark.read.parquet(os.path.join(folder, file_glob) if file_glob else folder).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from assayflow.operators import backfill
 from assayflow.plans.report_flow import ReportFlow
+from assayflow.sources.reports import REPORT_FILE_SCHEMA
 from assayflow.sources.tables import Tables
 from assayflow.streaming.state import BatchState
 
@@ -36,8 +37,7 @@ STORES = ["stored_samples", "source_plates", "warehouse_samples", "pick_plates",
 
 def report_file_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of report-file rows landing as Parquet files in `folder`."""
-    schema = spark.read.parquet(os.path.join(folder, file_glob) if file_glob else folder).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(REPORT_FILE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
