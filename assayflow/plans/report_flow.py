@@ -77,10 +77,9 @@ class ReportFlow:
     @cached_property
     def records(self) -> DataFrame:
         files = self.t.report_files.join(self.read_files.select("file_id"), "file_id", "left_semi")
-        recs = validate.layout_records(files, self.t.report_lines, self.t.centres, self.add_lab_id).filter("accepted")
-        judged = validate.verdicts(validate.dedupe_flags(validate.judge_records(recs, self.add_lab_id)))
+        judged = validate.validated_records(files, self.t.report_lines, self.t.centres, self.add_lab_id)
         meta = self.read_files.select("file_id", "is_consolidated", "file_name_date")
-        return cut_lineage(judged.join(meta, "file_id", "left"))
+        return judged.join(meta, "file_id", "left")
 
     @cached_property
     def file_issues(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +15,18 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Judging report rows is CPU-heavy per byte, so let adaptive execution keep smaller partitions.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "assayflow") -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "assayflow", driver_memory: str = "8g"
+) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect (driver memory applies to a new local JVM)."""
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -55,6 +59,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the session's checkpoint folder so later stages do not recompute it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as a Parquet table in the session's checkpoint folder and read it back.
+
+    Later stages then start from the written table instead of recomputing the plan; the table is computed once,
+    survives the loss of executors, and later reads prune its columns.
+    """
+    folder = os.path.join(checkpoint_dir(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
