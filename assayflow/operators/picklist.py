@@ -96,6 +96,31 @@ def upsert_pick_wells(
     return next_wells, failed, next_plates
 
 
+def failed_plates(off_plate: DataFrame, no_state: DataFrame, samples: DataFrame) -> DataFrame:
+    """Plates whose pick-list write failed whole, one row per plate and reason, with the samples and positives of
+    the plate that the write would have covered. A plate fails for an off-plate well (a candidate well whose
+    coordinate has no well number) or because the pick list knows the plate but holds no state for it."""
+    reasons = off_plate.select("plate_barcode", F.lit("off-plate well").alias("reason")).unionByName(
+        no_state.select("plate_barcode", F.lit("plate without state").alias("reason"))
+    )
+    counts = (
+        samples.join(reasons.select("plate_barcode").distinct(), "plate_barcode", "left_semi")
+        .groupBy("plate_barcode")
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_if(F.col("result") == "Positive").alias("positives"),
+            F.count_if((F.col("result") == "Positive") & well_index(F.col("coordinate")).isNull()).alias("off_plate_positives"),
+        )
+    )
+    return reasons.join(counts, "plate_barcode", "left").select(
+        "plate_barcode",
+        "reason",
+        F.coalesce(F.col("samples"), F.lit(0)).alias("samples"),
+        F.coalesce(F.col("positives"), F.lit(0)).alias("positives"),
+        F.coalesce(F.col("off_plate_positives"), F.lit(0)).alias("off_plate_positives"),
+    )
+
+
 def pick_list_drift(samples: DataFrame, pick_plates: DataFrame, pick_wells: DataFrame) -> DataFrame:
     """Wells that differ between the pick list and what stored positives imply: missing, orphan or stale."""
     props = (

@@ -149,17 +149,27 @@ class ReportFlow:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        """Records that were not stored, with their first code (null for placeholder wells)."""
-        r = self.records.filter(F.col("status") != "valid").select("file_id", "line_number", "status", "code")
+        """Records that were not stored, with their first code (null for placeholder wells) and the step that
+        refused them: the row checks, the plate owner, the id pool or the stored duplicates."""
+        r = self.records.filter(F.col("status") != "valid").select(
+            "file_id", "line_number", "status", "code", F.lit("row check").alias("step")
+        )
         if not self.with_store_steps:
             return r
         store = (
-            self.plated.filter(~F.col("kept")).select("file_id", "line_number", F.lit(25).alias("code"))
-            .unionByName(self.identified.filter(~F.col("served")).select("file_id", "line_number", F.lit(35).alias("code")))
-            .unionByName(self.inserts.filter(~F.col("inserted")).select("file_id", "line_number", "code"))
+            self.plated.filter(~F.col("kept"))
+            .select("file_id", "line_number", F.lit(25).alias("code"), F.lit("plate owner").alias("step"))
+            .unionByName(
+                self.identified.filter(~F.col("served"))
+                .select("file_id", "line_number", F.lit(35).alias("code"), F.lit("id pool").alias("step"))
+            )
+            .unionByName(
+                self.inserts.filter(~F.col("inserted"))
+                .select("file_id", "line_number", "code", F.lit("stored duplicate").alias("step"))
+            )
             .withColumn("status", F.lit("rejected"))
         )
-        return r.unionByName(store.select("file_id", "line_number", "status", F.col("code").cast("int")))
+        return r.unionByName(store.select("file_id", "line_number", "status", F.col("code").cast("int"), "step"))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -235,15 +245,25 @@ class ReportFlow:
         batch = warehouse.flag_current(warehouse.to_warehouse_rows(self.new_samples, self.run_time, copy_dates=True))
         return warehouse.upsert_warehouse(self.t.warehouse_samples, batch, self.run_time)
 
+    @cached_property
+    def registered_plates(self) -> DataFrame:
+        return picklist.register_pick_plates(self.t.pick_plates, self.new_samples, self.t.centres)
+
     @cached_property
     def pick_list(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        reg = picklist.register_pick_plates(self.t.pick_plates, self.new_samples, self.t.centres)
-        return picklist.upsert_pick_wells(self.t.pick_wells, reg, self.new_samples, positives_only=True)
+        return picklist.upsert_pick_wells(self.t.pick_wells, self.registered_plates, self.new_samples, positives_only=True)
+
+    @cached_property
+    def pick_list_failures(self) -> DataFrame:
+        """Plates of this run's new samples whose pick-list write failed whole, with the reason and code 22."""
+        _, off_plate, _ = self.pick_list
+        no_state = self.registered_plates.filter(F.col("outcome") == "failed").select("plate_barcode")
+        return picklist.failed_plates(off_plate, no_state, self.new_samples).withColumn("code", F.lit(22))
 
     def write(self, out: str) -> dict[str, str]:
         """Write the next state of every table and the audit outputs under `out`; returns name -> path."""
         wh, conflicts = self.warehouse_merge
-        wells, failed_plates, plates = self.pick_list
+        wells, _, plates = self.pick_list
         outputs = {
             "stored_samples": self.next_samples,
             "source_plates": self.next_source_plates,
@@ -251,7 +271,7 @@ class ReportFlow:
             "warehouse_conflicts": conflicts,
             "pick_plates": plates.drop("outcome"),
             "pick_wells": wells,
-            "pick_list_failures": failed_plates.withColumn("code", F.lit(22)),
+            "pick_list_failures": self.pick_list_failures,
             "quarantine": self.quarantine,
             "issues": self.issues,
             "imports": self.import_log,

@@ -88,3 +88,31 @@ def record_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled run end to end: per handled file, its state, rows inserted and outcome."""
     return scheduled_run(spark, folder).result
+
+
+def warehouse_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch keys of the scheduled run that the warehouse merge did not apply, because their sample id, consortium
+    id or sample UUID already belongs to another key's warehouse row; one row per key and clashing column."""
+    _, conflicts = scheduled_run(spark, folder).warehouse_merge
+    return conflicts.select(
+        F.col("__k_root_sample_id").alias("root_sample_id"),
+        F.col("__k_rna_id").alias("rna_id"),
+        F.col("__k_result").alias("result"),
+        "clash_on",
+        "value",
+    )
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report record of the scheduled run that was not stored: its file, line, first code and the step that
+    refused it (row check, plate owner, id pool, stored duplicate)."""
+    run = scheduled_run(spark, folder)
+    names = run.read_files.select("file_id", "centre_name", "file_name")
+    return run.quarantine.join(names, "file_id", "left").select(
+        "centre_name", "file_id", "file_name", "line_number", "status", "code", "step"
+    )
+
+
+def pick_list_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates of the scheduled run whose pick-list write failed whole, with the reason and the samples involved."""
+    return scheduled_run(spark, folder).pick_list_failures
