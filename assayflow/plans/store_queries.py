@@ -7,12 +7,17 @@ names) and the tests compare the two.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions import classifier, rules
 from assayflow.functions.columns import minute_stamp, utc
 from assayflow.operators import picklist, picks, warehouse
+from assayflow.session import checkpoint_dir
+from assayflow.sources import warehouse_store
 from assayflow.sources.tables import Tables
 
 RUN_TIME = "2021-03-01 00:00:00"
@@ -171,6 +176,27 @@ def upsert_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Current positive warehouse rows with the columns the pick-list jobs use, read with the filter at the scan."""
+    return warehouse_store.read_warehouse(
+        spark,
+        os.path.join(folder, "warehouse_samples.parquet"),
+        F.col("is_current") & (F.col("result") == "Positive"),
+        ["id", "rna_id", "root_sample_id", "plate_barcode", "coordinate", "filtered_positive", "updated_at"],
+    )
+
+
+def write_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the merged warehouse (all stored samples as one batch) clustered by RNA id to a new folder under the
+    session's checkpoint folder, and describe the written files: rows, current rows and RNA-id band per file."""
+    t = Tables(spark, folder)
+    batch = warehouse.flag_current(warehouse.to_warehouse_rows(t.stored_samples, RUN_TIME))
+    merged, _ = warehouse.upsert_warehouse(t.warehouse_samples, batch, RUN_TIME)
+    location = os.path.join(checkpoint_dir(spark), "warehouse", uuid.uuid4().hex)
+    warehouse_store.write_warehouse(merged, location)
+    return warehouse_store.file_bands(spark, location)
+
+
 def well_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Pick-list well number, state and properties of every stored sample."""
     s = Tables(spark, folder).stored_samples
@@ -454,3 +480,9 @@ def assign_rule_version(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     p = picks.picked_samples(t.lims_samples, t.pick_events, t.warehouse_samples)
     return picks.assign_rule_version(t.stored_samples, p).select("sample_id", "first_picked", "version")
+
+
+READ_WAREHOUSE_SQL = """
+select id, rna_id, root_sample_id, plate_barcode, coordinate, filtered_positive, updated_at
+from warehouse_samples where is_current and result = 'Positive'
+"""

@@ -32,3 +32,17 @@ def test_scans_prune_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan = store_queries.current_flag_audit(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<rna_id:string,is_current:boolean>" in plan
+
+
+def test_warehouse_read_pushes_filters_to_the_scan(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = store_queries.read_warehouse(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PushedFilters: [IsNotNull(is_current), IsNotNull(result), EqualTo(is_current,true), EqualTo(result,Positive)]" in plan
+    assert (
+        "ReadSchema: struct<id:bigint,root_sample_id:string,rna_id:string,plate_barcode:string,coordinate:string,"
+        "result:string,filtered_positive:boolean,updated_at:timestamp,is_current:boolean>" in plan
+    )

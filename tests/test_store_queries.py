@@ -25,6 +25,7 @@ PAIRS = [
     (q.positives_on_pending_plates, q.POSITIVES_ON_PENDING_PLATES_SQL),
     (q.join_priorities, q.JOIN_PRIORITIES_SQL),
     (q.picked_samples, q.PICKED_SAMPLES_SQL),
+    (q.read_warehouse, q.READ_WAREHOUSE_SQL),
 ]
 
 
