@@ -64,14 +64,9 @@ def register_pick_plates(pick_plates: DataFrame, samples: DataFrame, centres: Da
     return existing.unionByName(added)
 
 
-def upsert_pick_wells(
-    pick_wells: DataFrame, registered: DataFrame, samples: DataFrame, positives_only: bool = True
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write candidate wells of pending plates; a plate with an off-plate well fails whole.
-
-    Returns (next pick wells, failed plates, next pick plates without failed additions). When several samples
-    target one well, the last by (created_at, sample_id) wins.
-    """
+def pick_well_writes(registered: DataFrame, samples: DataFrame, positives_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The wells to write for candidate samples on pending plates, and the plates that fail whole (a candidate
+    well off the plate). When several samples target one well, the last by (created_at, sample_id) wins."""
     props = well_properties(samples)
     if positives_only:
         props = props.filter(F.col("result") == "Positive")
@@ -87,6 +82,17 @@ def upsert_pick_wells(
     writes = ok.groupBy("plate_barcode", "well_index").agg(
         F.max_by(F.struct(*[c for c in WELL_COLUMNS if c not in ("plate_barcode", "well_index")]), F.struct(*SAMPLE_ORDER)).alias("__w")
     ).select("plate_barcode", "well_index", *[F.col(f"__w.{c}").alias(c) for c in WELL_COLUMNS[2:]])
+    return writes, failed
+
+
+def upsert_pick_wells(
+    pick_wells: DataFrame, registered: DataFrame, samples: DataFrame, positives_only: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write candidate wells of pending plates; a plate with an off-plate well fails whole.
+
+    Returns (next pick wells, failed plates, next pick plates without failed additions).
+    """
+    writes, failed = pick_well_writes(registered, samples, positives_only)
     current = pick_wells.select(*WELL_COLUMNS).dropDuplicates(["plate_barcode", "well_index"])
     untouched = current.join(writes.select("plate_barcode", "well_index"), ["plate_barcode", "well_index"], "left_anti")
     next_wells = untouched.unionByName(writes)

@@ -1,10 +1,9 @@
 """The plate-message feed as a stream: each trigger processes its deliveries in seq order against the stores left
-by earlier triggers, and writes feedback, imports, dead letters and the next stores per batch id (see
+by earlier triggers, and writes feedback, imports, dead letters and its store changes per batch id (see
 `BatchState`), so restarts and replays write nothing twice."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,9 @@ UPDATE_FEEDBACK_SCHEMA = T.StructType(
         T.StructField("errors", T.ArrayType(T.IntegerType())),
     ]
 )
-CREATE_STORES = ["stored_samples", "source_plates", "pick_plates", "pick_wells"]
-UPDATE_STORES = ["stored_samples", "pick_wells"]
+# Keys of the stores whose rows a batch may replace; the other stores only gain rows.
+STORE_KEYS = {"stored_samples": None, "source_plates": None, "pick_plates": None, "pick_wells": ["plate_barcode", "well_index"]}
+UPDATE_KEYS = {"stored_samples": ["sample_id"], "pick_wells": ["plate_barcode", "well_index"]}
 
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -56,10 +56,10 @@ def run_create_plates(
     """Process create messages trigger by trigger: validate, admit, store samples and plates, update the pick list,
     and write feedback, import records and dead letters."""
     state = BatchState(spark, state_root)
-    initial = {name: tables.get(name) for name in CREATE_STORES}
+    initial = {name: tables.get(name) for name in STORE_KEYS}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = {name: state.latest(name, batch_id, initial[name]) for name in CREATE_STORES}
+        current = {name: state.current(name, batch_id, initial[name], key) for name, key in STORE_KEYS.items()}
         creates_only = batch.filter(F.col("subject") == "create-plate-map")
         flow = MessageFlow(tables.replace(plate_messages=creates_only, **current))
         admitted = flow.admitted_samples
@@ -67,15 +67,16 @@ def run_create_plates(
         stored_cols = initial["stored_samples"].columns
         new_samples = store_rows(admitted, uuids, stored_cols)
         reg = picklist.register_pick_plates(current["pick_plates"], new_samples, tables.centres)
-        wells, _, plates = picklist.upsert_pick_wells(current["pick_wells"], reg, new_samples, positives_only=True)
-        nxt = {
-            "stored_samples": current["stored_samples"].unionByName(new_samples),
-            "source_plates": current["source_plates"].unionByName(new_plates.select(*initial["source_plates"].columns)),
-            "pick_plates": plates.drop("outcome"),
+        wells, failed = picklist.pick_well_writes(reg, new_samples, positives_only=True)
+        added_plates = reg.filter(F.col("outcome") == "added").join(failed, "plate_barcode", "left_anti")
+        changes = {
+            "stored_samples": new_samples,
+            "source_plates": new_plates,
+            "pick_plates": added_plates,
             "pick_wells": wells,
         }
-        for name, df in nxt.items():
-            state.write(name, batch_id, df.select(*initial[name].columns))
+        for name, df in changes.items():
+            state.write_changes(name, batch_id, df, initial[name].schema)
         feedback = flow.create_feedback
         state.write("feedback", batch_id, feedback)
         state.write("imports", batch_id, msg.message_import_log(flow.creates, flow.admission, feedback, run_time))
@@ -98,23 +99,23 @@ def create_feedback(state: BatchState) -> DataFrame:
 def run_update_samples(spark: SparkSession, feed: DataFrame, tables: Tables, state_root: str, checkpoint: str) -> BatchState:
     """Process update messages trigger by trigger, carrying each sample's flags and last-change time in the store."""
     state = BatchState(spark, state_root)
-    initial = {name: tables.get(name) for name in UPDATE_STORES}
+    initial = {name: tables.get(name) for name in UPDATE_KEYS}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = {name: state.latest(name, batch_id, initial[name]) for name in UPDATE_STORES}
+        current = {name: state.current(name, batch_id, initial[name], key) for name, key in UPDATE_KEYS.items()}
         updates_only = batch.filter(F.col("subject") == "update-plate-map-sample")
         flow = MessageFlow(tables.replace(plate_messages=updates_only, **current))
         decisions = flow.update_decisions
         flags = updates.updated_flags(decisions)
-        next_samples = updates.apply_flags(current["stored_samples"], flags)
-        state.write("stored_samples", batch_id, next_samples)
-        written = spark.read.parquet(os.path.join(state_root, "stored_samples", f"batch_id={batch_id}"))
+        touched = current["stored_samples"].join(flags.select("sample_id").distinct(), "sample_id", "left_semi")
+        state.write_changes("stored_samples", batch_id, updates.apply_flags(touched, flags), initial["stored_samples"].schema)
+        written = state.changes("stored_samples", batch_id, initial["stored_samples"].schema)
         refreshed = written.join(
             decisions.filter(F.col("accepted") & F.col("well_update")).select("sample_id").distinct(), "sample_id", "left_semi"
         )
         reg = tables.pick_plates.withColumn("outcome", F.lit("kept"))
-        wells, _, _ = picklist.upsert_pick_wells(current["pick_wells"], reg, refreshed, positives_only=False)
-        state.write("pick_wells", batch_id, wells.select(*initial["pick_wells"].columns))
+        wells, _ = picklist.pick_well_writes(reg, refreshed, positives_only=False)
+        state.write_changes("pick_wells", batch_id, wells, initial["pick_wells"].schema)
         state.write("feedback", batch_id, flow.update_feedback)
         state.commit(batch_id)
 
@@ -125,3 +126,8 @@ def run_update_samples(spark: SparkSession, feed: DataFrame, tables: Tables, sta
 
 def update_feedback(state: BatchState) -> DataFrame:
     return state.appended("feedback", UPDATE_FEEDBACK_SCHEMA)
+
+
+def final_stores(state: BatchState, tables: Tables, keys: dict[str, list[str] | None]) -> dict[str, DataFrame]:
+    """Each store after every committed batch: `STORE_KEYS` for the create stream, `UPDATE_KEYS` for updates."""
+    return {name: state.current(name, None, tables.get(name), key) for name, key in keys.items()}

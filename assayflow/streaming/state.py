@@ -3,6 +3,10 @@
 `foreachBatch` may replay a batch after a failure, so every output of batch N is written under `batch_id=N`
 (overwriting a partial earlier attempt), and a commit marker for N is written last. A batch reads only the state of
 committed batches before it, so a replayed batch sees exactly what its first attempt saw.
+
+Stores are kept as changes: a batch writes only the rows it adds or replaces, and a store's state is its initial
+snapshot plus the changes of committed batches (for keyed stores, the latest batch's row of a key wins). A trigger
+therefore writes in proportion to its own input, not to the size of the store.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assayflow.sources.tables import list_children, path_exists, write_snapshot
 
@@ -55,3 +60,33 @@ class BatchState:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_changes(self, name: str, batch_id: int, df: DataFrame, schema: T.StructType) -> None:
+        """Write the rows batch `batch_id` adds to (or replaces in) store `name`, in the store's `schema` and tagged
+        with the batch id."""
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        write_snapshot(typed.withColumn("__batch", F.lit(batch_id).cast("long")), self._path(name, batch_id))
+
+    def changes(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The rows written by `write_changes` for one batch."""
+        return self.spark.read.schema(schema).parquet(self._path(name, batch_id))
+
+    def current(self, name: str, batch_id: int | None, initial: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """Store `name` as left by committed batches before `batch_id` (by all committed batches when None).
+
+        Without a key the changes are added rows. With a key, the row of a changed key comes from the latest batch
+        that wrote it, and replaces every row of that key in the initial snapshot.
+        """
+        ids = self.committed() if batch_id is None else self.before(batch_id)
+        paths = [self._path(name, b) for b in ids if path_exists(self.spark, self._path(name, b))]
+        if not paths:
+            return initial
+        schema = T.StructType(initial.schema.fields + [T.StructField("__batch", T.LongType())])
+        deltas = self.spark.read.schema(schema).parquet(*paths)
+        cols = initial.columns
+        if key is None:
+            return initial.unionByName(deltas.drop("__batch"))
+        values = [c for c in cols if c not in key]
+        latest = deltas.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__row"))
+        latest = latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in values]).select(*cols)
+        return initial.join(latest.select(*key), key, "left_anti").unionByName(latest)

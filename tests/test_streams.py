@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from assayflow.operators import messages as msg
+from assayflow.operators import updates
 from assayflow.plans import message_queries
+from assayflow.plans.message_flow import MessageFlow
 from assayflow.sources.tables import Tables
 from assayflow.streaming import messages as message_streams
 
@@ -51,6 +54,13 @@ def test_update_stream_equals_batch_across_restart(spark, folder):
     streamed = message_streams.update_feedback(state)
     assert rows(streamed) == rows(message_queries.update_feedback(spark, folder))
 
+    # The store kept as per-batch changes ends where one batch over the whole feed ends.
+    final = message_streams.final_stores(state, tables, message_streams.UPDATE_KEYS)["stored_samples"]
+    flow = MessageFlow(tables)
+    expected = updates.apply_flags(tables.stored_samples, updates.updated_flags(flow.update_decisions))
+    assert final.count() == tables.stored_samples.count()
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
 
 def test_create_stream_equals_batch(spark, folder):
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
@@ -61,3 +71,17 @@ def test_create_stream_equals_batch(spark, folder):
         spark, feed, Tables(spark, folder), "2021-03-01 00:00:00", os.path.join(root, "state"), os.path.join(root, "ckpt")
     )
     assert rows(message_streams.create_feedback(state)) == rows(message_queries.create_feedback(spark, folder))
+
+    tables = Tables(spark, folder)
+    final = message_streams.final_stores(state, tables, message_streams.STORE_KEYS)
+    flow = MessageFlow(tables)
+    admitted = flow.admitted_samples
+    uuids, new_plates = msg.admitted_plates(admitted, tables.source_plates)
+    new_samples = msg.store_rows(admitted, uuids, tables.stored_samples.columns)
+    expected_samples = tables.stored_samples.unionByName(new_samples)
+    assert final["stored_samples"].exceptAll(expected_samples).count() == 0
+    assert expected_samples.exceptAll(final["stored_samples"]).count() == 0
+    expected_plates = tables.source_plates.unionByName(new_plates.select(*tables.source_plates.columns))
+    assert sorted(r["barcode"] for r in final["source_plates"].collect()) == sorted(r["barcode"] for r in expected_plates.collect())
+    keys = final["pick_wells"].groupBy("plate_barcode", "well_index").count()
+    assert keys.filter("count > 1").count() == 0
