@@ -15,6 +15,7 @@ from assayflow.functions import classifier, rules
 from assayflow.functions.columns import utc
 from assayflow.functions.ids import uuid_from
 from assayflow.operators import picklist, warehouse
+from assayflow.operators.changes import apply_changes
 
 SAMPLE_ORDER = ["created_at", "sample_id"]
 CLASSIFIER_COLUMNS = ["filtered_positive", "filtered_positive_version", "filtered_positive_timestamp"]
@@ -140,19 +141,20 @@ def uuid_backfill_candidates(samples: DataFrame, source_plates: DataFrame | None
     return plates
 
 
-def propagate_priorities(
+def priority_changes(
     priorities: DataFrame,
     samples: DataFrame,
     warehouse_rows: DataFrame,
     pick_plates: DataFrame,
-    pick_wells: DataFrame,
     centres: DataFrame,
     run_time: str,
 ) -> tuple[DataFrame, StoreChanges, DataFrame]:
-    """Push unprocessed priority flags to warehouse and pick list and mark the requests processed.
+    """Push unprocessed priority flags to warehouse and pick list and mark the requests processed; changes only.
 
-    Returns (priorities with updated processed flags, next stores, failed plates with issue 33). A request is
-    processed when its sample exists and its plate's pick-list write did not fail; the sample store is unchanged.
+    Returns (priorities with updated processed flags, changed rows per store, failed plates with issue 33). The
+    warehouse changes replace rows by `id`, pick-well writes replace by (plate_barcode, well_index), and pick-plate
+    rows are additions. A request is processed when its sample exists and its plate's pick-list write did not fail;
+    the sample store is unchanged.
     """
     req = priorities.filter(~F.col("processed"))
     joined = req.select("sample_id", F.col("must_sequence").alias("__must"), F.col("preferentially_sequence").alias("__pref")).join(
@@ -161,9 +163,10 @@ def propagate_priorities(
     joined = joined.withColumn("must_sequence", F.col("__must")).withColumn("preferentially_sequence", F.col("__pref")).drop("__must", "__pref")
     joined_samples = joined.select(*samples.columns)
     batch = warehouse.to_warehouse_rows(joined_samples, run_time, copy_dates=False).withColumn("is_current", F.lit(True))
-    next_wh, _ = warehouse.upsert_warehouse(warehouse_rows, batch, run_time)
+    wh_changes, _ = warehouse.merge_changes(warehouse_rows, batch, run_time)
     reg = picklist.register_pick_plates(pick_plates, joined_samples, centres)
-    wells, failed, plates = picklist.upsert_pick_wells(pick_wells, reg, joined_samples, positives_only=False)
+    writes, failed = picklist.pick_well_writes(reg, joined_samples, positives_only=False)
+    added = reg.filter(F.col("outcome") == "added").join(failed, "plate_barcode", "left_anti").drop("outcome")
     register_failed = reg.filter(F.col("outcome") == "failed").select("plate_barcode").join(
         joined_samples.select("plate_barcode").distinct(), "plate_barcode", "left_semi"
     )
@@ -172,10 +175,35 @@ def propagate_priorities(
     out = priorities.join(ok_samples, "sample_id", "left").withColumn(
         "processed", F.col("processed") | F.coalesce(F.col("__ok"), F.lit(False))
     ).select(*priorities.columns)
-    changes = StoreChanges(warehouse=next_wh, pick_plates=plates.drop("outcome"), pick_wells=wells, priorities=out)
+    changes = StoreChanges(warehouse=wh_changes, pick_plates=added, pick_wells=writes, priorities=out)
     return out, changes, all_failed.withColumn("code", F.lit(33))
 
 
+def propagate_priorities(
+    priorities: DataFrame,
+    samples: DataFrame,
+    warehouse_rows: DataFrame,
+    pick_plates: DataFrame,
+    pick_wells: DataFrame,
+    centres: DataFrame,
+    run_time: str,
+) -> tuple[DataFrame, StoreChanges, DataFrame]:
+    """Push unprocessed priority flags to warehouse and pick list and mark the requests processed.
+
+    Returns (priorities with updated processed flags, next stores, failed plates with issue 33); see
+    `priority_changes` for the rules.
+    """
+    out, delta, failed = priority_changes(priorities, samples, warehouse_rows, pick_plates, centres, run_time)
+    wells = pick_wells.select(*picklist.WELL_COLUMNS).dropDuplicates(["plate_barcode", "well_index"])
+    changes = StoreChanges(
+        warehouse=apply_changes(warehouse_rows, delta.warehouse, ["id"]),
+        pick_plates=apply_changes(pick_plates, delta.pick_plates, None),
+        pick_wells=apply_changes(wells, delta.pick_wells, ["plate_barcode", "well_index"]),
+        priorities=out,
+    )
+    return out, changes, failed
+
+
 def unresolved_priorities(propagated: DataFrame, samples: DataFrame) -> DataFrame:
     """Requests still unprocessed after propagation (issue 32), with why: no such sample, or its plate failed."""
     known = samples.select("sample_id").distinct().withColumn("__known", F.lit(True))

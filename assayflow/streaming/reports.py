@@ -8,13 +8,13 @@ nothing twice.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayflow.operators import backfill
+from assayflow.operators import backfill, picklist, warehouse
+from assayflow.operators.changes import apply_changes
 from assayflow.plans.report_flow import ReportFlow
 from assayflow.sources.reports import REPORT_FILE_SCHEMA
 from assayflow.sources.tables import Tables
@@ -32,7 +32,16 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("outcome", T.StringType()),
     ]
 )
-STORES = ["stored_samples", "source_plates", "warehouse_samples", "pick_plates", "pick_wells", "priorities"]
+# Stores kept as per-batch changes, with the key by which a change replaces rows (None: rows are only added).
+# Priority requests, which carry no key, are written whole per batch.
+STORE_KEYS = {
+    "stored_samples": None,
+    "source_plates": None,
+    "warehouse_samples": ["id"],
+    "pick_plates": None,
+    "pick_wells": ["plate_barcode", "well_index"],
+}
+STORES = [*STORE_KEYS, "priorities"]
 
 
 def report_file_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -100,12 +109,13 @@ def run_report_ingest(
     checkpoint: str,
 ) -> BatchState:
     """Start and finish (available-now) incremental report ingest: each trigger runs the file flow on its files
-    against the stores left by earlier triggers, then propagates priorities, and writes the next stores."""
+    against the stores left by earlier triggers, then propagates priorities, and writes its store changes."""
     state = BatchState(spark, state_root)
     initial = {name: tables.get(name) for name in STORES}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = {name: state.latest(name, batch_id, initial[name]) for name in STORES}
+        current = {name: state.current(name, batch_id, initial[name], key) for name, key in STORE_KEYS.items()}
+        current["priorities"] = state.latest("priorities", batch_id, initial["priorities"])
         flow = ReportFlow(
             tables.replace(report_files=batch, **current),
             run_time,
@@ -113,38 +123,42 @@ def run_report_ingest(
             seen=_seen_ledger(state, batch_id),
             arrival_order=True,
         )
-        wh, _ = flow.warehouse_merge
-        wells, _, plates = flow.pick_list
+        new_samples = flow.new_samples
+        wh_batch = warehouse.flag_current(warehouse.to_warehouse_rows(new_samples, run_time, copy_dates=True))
+        wh_changes, _ = warehouse.merge_changes(current["warehouse_samples"], wh_batch, run_time)
+        reg = flow.registered_plates
+        well_writes, failed = picklist.pick_well_writes(reg, new_samples, positives_only=True)
         staged = {
-            "stored_samples": flow.next_samples,
-            "source_plates": flow.next_source_plates,
-            "warehouse_samples": wh,
-            "pick_plates": plates.drop("outcome"),
-            "pick_wells": wells,
+            "stored_samples": new_samples,
+            "source_plates": flow.new_plates,
+            "warehouse_samples": wh_changes,
+            "pick_plates": reg.filter(F.col("outcome") == "added").join(failed, "plate_barcode", "left_anti"),
+            "pick_wells": well_writes,
         }
-        after = {}
+        # The file step's changes are written first; priority propagation then reads the stores with them applied.
+        first = {}
         for name, df in staged.items():
-            state.write(f"staged_{name}", batch_id, df.select(*initial[name].columns))
-            after[name] = state.spark.read.parquet(os.path.join(state_root, f"staged_{name}", f"batch_id={batch_id}"))
-        prio, changes, _ = backfill.propagate_priorities(
+            state.write_changes(f"staged_{name}", batch_id, df, initial[name].schema)
+            first[name] = state.changes(f"staged_{name}", batch_id, initial[name].schema)
+        after = {name: apply_changes(current[name], first[name], key) for name, key in STORE_KEYS.items()}
+        prio, delta, _ = backfill.priority_changes(
             current["priorities"],
             after["stored_samples"],
             after["warehouse_samples"],
             after["pick_plates"],
-            after["pick_wells"],
             tables.centres,
             run_time,
         )
         final = {
-            "stored_samples": after["stored_samples"],
-            "source_plates": after["source_plates"],
-            "warehouse_samples": changes.warehouse,
-            "pick_plates": changes.pick_plates,
-            "pick_wells": changes.pick_wells,
-            "priorities": prio,
+            "stored_samples": first["stored_samples"],
+            "source_plates": first["source_plates"],
+            "warehouse_samples": apply_changes(first["warehouse_samples"], delta.warehouse, ["id"]),
+            "pick_plates": apply_changes(first["pick_plates"], delta.pick_plates, None),
+            "pick_wells": apply_changes(first["pick_wells"], delta.pick_wells, STORE_KEYS["pick_wells"]),
         }
         for name, df in final.items():
-            state.write(name, batch_id, df.select(*initial[name].columns))
+            state.write_changes(name, batch_id, df, initial[name].schema)
+        state.write("priorities", batch_id, prio.select(*initial["priorities"].columns))
         state.write("results", batch_id, flow.result)
         state.write("ledger", batch_id, _ledger_rows(flow))
         state.commit(batch_id)
@@ -157,3 +171,11 @@ def run_report_ingest(
 def ingest_results(state: BatchState) -> DataFrame:
     """One row per handled file across all committed triggers."""
     return state.appended("results", RESULT_SCHEMA)
+
+
+def final_stores(state: BatchState, tables: Tables) -> dict[str, DataFrame]:
+    """Each store after every committed trigger of a report ingest stream."""
+    stores = {name: state.current(name, None, tables.get(name), key) for name, key in STORE_KEYS.items()}
+    last = state.committed()
+    stores["priorities"] = state.latest("priorities", last[-1] + 1, tables.priorities) if last else tables.priorities
+    return stores

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assayflow.operators.changes import apply_changes
 from assayflow.sources.tables import list_children, path_exists, write_snapshot
 
 
@@ -89,4 +90,4 @@ class BatchState:
         values = [c for c in cols if c not in key]
         latest = deltas.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__row"))
         latest = latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in values]).select(*cols)
-        return initial.join(latest.select(*key), key, "left_anti").unionByName(latest)
+        return apply_changes(initial, latest, key)
