@@ -51,11 +51,11 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
 
 
 def run_create_plates(
-    spark: SparkSession, feed: DataFrame, tables: Tables, run_time: str, state_root: str, checkpoint: str
+    spark: SparkSession, feed: DataFrame, tables: Tables, run_time: str, state_root: str, checkpoint: str, compact_every: int = 20
 ) -> BatchState:
     """Process create messages trigger by trigger: validate, admit, store samples and plates, update the pick list,
     and write feedback, import records and dead letters."""
-    state = BatchState(spark, state_root)
+    state = BatchState(spark, state_root, compact_every)
     initial = {name: tables.get(name) for name in STORE_KEYS}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -82,6 +82,7 @@ def run_create_plates(
         state.write("imports", batch_id, msg.message_import_log(flow.creates, flow.admission, feedback, run_time))
         state.write("dead_letters", batch_id, batch.join(feedback.filter(~F.col("error_free")).select("seq"), "seq", "left_semi"))
         state.commit(batch_id)
+        state.maybe_compact(batch_id, initial, STORE_KEYS)
 
     query = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -96,9 +97,9 @@ def create_feedback(state: BatchState) -> DataFrame:
     return state.appended("feedback", CREATE_FEEDBACK_SCHEMA)
 
 
-def run_update_samples(spark: SparkSession, feed: DataFrame, tables: Tables, state_root: str, checkpoint: str) -> BatchState:
+def run_update_samples(spark: SparkSession, feed: DataFrame, tables: Tables, state_root: str, checkpoint: str, compact_every: int = 20) -> BatchState:
     """Process update messages trigger by trigger, carrying each sample's flags and last-change time in the store."""
-    state = BatchState(spark, state_root)
+    state = BatchState(spark, state_root, compact_every)
     initial = {name: tables.get(name) for name in UPDATE_KEYS}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -118,6 +119,7 @@ def run_update_samples(spark: SparkSession, feed: DataFrame, tables: Tables, sta
         state.write_changes("pick_wells", batch_id, wells, initial["pick_wells"].schema)
         state.write("feedback", batch_id, flow.update_feedback)
         state.commit(batch_id)
+        state.maybe_compact(batch_id, initial, UPDATE_KEYS)
 
     query = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -107,10 +107,11 @@ def run_report_ingest(
     run_time: str,
     state_root: str,
     checkpoint: str,
+    compact_every: int = 20,
 ) -> BatchState:
     """Start and finish (available-now) incremental report ingest: each trigger runs the file flow on its files
     against the stores left by earlier triggers, then propagates priorities, and writes its store changes."""
-    state = BatchState(spark, state_root)
+    state = BatchState(spark, state_root, compact_every)
     initial = {name: tables.get(name) for name in STORES}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -162,6 +163,7 @@ def run_report_ingest(
         state.write("results", batch_id, flow.result)
         state.write("ledger", batch_id, _ledger_rows(flow))
         state.commit(batch_id)
+        state.maybe_compact(batch_id, initial, STORE_KEYS)
 
     query = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
