@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,25 +46,66 @@ def configure(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; a fresh local folder only when the session names none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for intermediate tables, as named by spark.checkpoint.dir.
+
+    Executors on other machines must see this folder, so a session on a cluster that names none is an error. A session
+    that runs inside one process gets a fresh local folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="assayflow-ckpt-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="assayflow-ckpt-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def _hadoop_path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the session's checkpoint folder and read it back.
 
     Later stages then start from the written table instead of recomputing the plan; the table is computed once,
-    survives the loss of executors, and later reads prune its columns.
+    survives the loss of executors, and later reads prune its columns. It is deleted when the application ends; tables
+    that are needed only within one job belong to a `Scratch`.
     """
-    folder = os.path.join(checkpoint_dir(df.sparkSession), "tables", uuid.uuid4().hex)
+    spark = df.sparkSession
+    folder = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
     df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    fs, path = _hadoop_path(spark, folder)
+    fs.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+class Scratch:
+    """Intermediate tables of one job: `with Scratch(spark) as scratch: t = scratch.keep(df)`.
+
+    Tables lie in the shared checkpoint folder and are deleted when the block ends, so what the block returns must not
+    read them; pass the final frame through `cut_lineage` before leaving.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = os.path.join(checkpoint_dir(spark), "scratch", uuid.uuid4().hex)
+        self._tables = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a frame once and return a frame that reads the written table."""
+        folder = os.path.join(self.folder, f"t{self._tables}")
+        self._tables += 1
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        if self._tables:
+            fs, path = _hadoop_path(self.spark, self.folder)
+            fs.delete(path, True)
