@@ -10,8 +10,11 @@ Two documents are linked when their sets of word shingles overlap by at least `s
 3. Candidates are compared a batch of signature values at a time. A pair is dropped as soon as the posterior
    probability that its similarity reaches the threshold, given the matches so far and a uniform prior, is below
    `miss`. Survivors are verified on their full shingle sets.
-4. What a star cannot decide is decided one by one: in each bucket whose members still lie in several components,
-   the members outside the largest component are compared with all members of other components.
+4. Where the members of a bucket still lie in several components, those outside the largest one are compared with the
+   members of the others. In buckets of up to `CROWD` members they meet pair by pair. In larger ones they look for
+   partners by prefix filtering, which is exact too: shingles are ordered from rare to frequent, and two sets that reach
+   the threshold share one among the first quarter of each, with enough left behind it in both. A near copy with many
+   edits of its own fills its prefix with them, so the members of one large group do not all meet each other.
 
 A pair at the threshold shares no band with a probability of about 6e-5 at the default 36 bands of 5 values.
 """
@@ -25,8 +28,9 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from assayflow.llm.components import components
 from assayflow.llm.shingles import shingle_sets
@@ -39,6 +43,7 @@ BATCH = 30
 SIMILARITY = 75  # per cent
 MISS = 1e-4
 SHINGLE = 5
+CROWD = 64
 
 
 def _sketch(column: pa.Array) -> pa.Array:
@@ -123,8 +128,13 @@ def _reach(similarity: int):
     return check
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: int, miss: float, scratch: Scratch) -> DataFrame:
-    """Those pairs (a, b) of classes whose shingle sets reach the similarity."""
+@F.arrow_udf(ArrayType(LongType()))
+def _shingles(column: pa.Array) -> pa.Array:
+    return pa.array([x.view(np.int64) for x in shingle_sets(column, SHINGLE)], pa.list_(pa.int64()))
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: int, miss: float) -> DataFrame:
+    """Those pairs (a, b) of classes whose shingle sets reach the similarity; `texts` has one text of each class."""
     signed = classes.select("set_key", "signature")
     likely = (
         pairs.join(signed.toDF("a", "sa"), "a")
@@ -132,13 +142,32 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
         .filter(_may_reach(least_matches(similarity, miss))("sa", "sb"))
         .select("a", "b")
     )
-    likely = scratch.keep(likely)
-    wanted = likely.select(F.col("a").alias("set_key")).unionByName(likely.select(F.col("b").alias("set_key"))).distinct()
-    found = texts.join(wanted.join(classes.select("set_key", "text_key"), "set_key"), "text_key").groupBy("set_key").agg(F.min("text").alias("text"))
-    found = scratch.keep(found)
-    return scratch.keep(
-        likely.join(found.toDF("a", "ta"), "a").join(found.toDF("b", "tb"), "b").filter(_reach(similarity)("ta", "tb")).select("a", "b")
+    return likely.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a").filter(_reach(similarity)("ta", "tb")).select("a", "b")
+
+
+def _prefix_pairs(open_classes: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of classes with different labels, one of them `loose`, that may still reach the similarity."""
+    sets = texts.join(open_classes.select("set_key"), "set_key").select("set_key", F.explode(_shingles("text")).alias("shingle"))
+    common = sets.groupBy("shingle").agg(F.count("*").alias("held")).filter("held > 1")
+    by_class = Window.partitionBy("set_key")
+    prefixes = (
+        sets.join(common, "shingle")
+        .withColumn("rank", F.row_number().over(by_class.orderBy("held", "shingle")))
+        .withColumn("common", F.count("*").over(by_class))
+        .join(open_classes, "set_key")
+        .withColumn("behind", F.col("common") - F.col("rank") + 1)  # shingles from this one on
+        .filter(100 * F.col("behind") >= similarity * F.col("n"))
+        .select("shingle", "set_key", "n", "behind", "label", "loose")
     )
+    x, y = prefixes.filter("loose").alias("x"), prefixes.alias("y")
+    both, total = F.least("x.behind", "y.behind"), F.col("x.n") + F.col("y.n")
+    return x.join(
+        y,
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.label") != F.col("y.label"))
+        & (~F.col("y.loose") | (F.col("x.set_key") < F.col("y.set_key")))
+        & ((100 + similarity) * both >= similarity * total),
+    ).select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, miss: float = MISS) -> DataFrame:
@@ -166,8 +195,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, miss: float =
         banded = classes.select("set_key", "n", F.explode(bands).alias("bucket"))
         shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
         members = scratch.keep(banded.join(shared, "bucket"))
+        fame = scratch.keep(members.groupBy("set_key").agg(F.sum(F.log2("size")).alias("fame")))
+        speaking = fame.join(classes, "set_key").select("set_key", "text_key")
+        met = scratch.keep(texts.select("text_key", "text").join(speaking, "text_key").groupBy("set_key").agg(F.min("text").alias("text")))
 
-        fame = members.groupBy("set_key").agg(F.sum(F.log2("size")).alias("fame"))
         hubs = members.join(fame, "set_key").groupBy("bucket").agg(F.max(F.struct("fame", "set_key", "n")).alias("hub"))
         near_size = 100 * F.least("n", "m") >= similarity * F.greatest("n", "m")
         ordered = (F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
@@ -177,28 +208,34 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, miss: float =
             .select(*ordered)
             .distinct()
         )
-        links = _linked(starred, classes, texts, similarity, miss, scratch)
+        stars = scratch.keep(components(_linked(starred, classes, met, similarity, miss), scratch).toDF("set_key", "label"))
 
-        labels = components(links, scratch).toDF("set_key", "label")
-        members = scratch.keep(members.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")))
-        groups = members.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+        labelled = scratch.keep(members.join(stars, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")))
+        groups = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"))
         split = groups.groupBy("bucket").agg(F.count("*").alias("labels"), F.max_by("label", F.struct("size", "label")).alias("main")).filter("labels > 1")
-        open_members = scratch.keep(members.join(split.select("bucket", "main"), "bucket").select("bucket", "set_key", "n", "label", "main"))
-        rest = open_members.filter("label != main").select("bucket", "set_key", "n", "label")
-        others = open_members.select(
-            "bucket", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("label").alias("its_label"), (F.col("label") == F.col("main")).alias("in_main")
-        )
-        once = F.col("in_main") | (F.col("set_key") < F.col("other"))
-        cross = (
-            rest.join(others, "bucket")
-            .filter((F.col("label") != F.col("its_label")) & once & near_size)
+        unsettled = scratch.keep(labelled.join(split.select("bucket", "main"), "bucket").withColumn("loose", F.col("label") != F.col("main")))
+        few = unsettled.filter(F.col("size") <= CROWD)
+        others = few.select("bucket", *[F.col(x).alias(y) for x, y in (("set_key", "other"), ("n", "m"), ("label", "its_label"), ("loose", "its_loose"))])
+        paired = (
+            few.filter("loose")
+            .join(others, "bucket")
+            .filter((F.col("label") != F.col("its_label")) & (~F.col("its_loose") | (F.col("set_key") < F.col("other"))) & near_size)
             .select(*ordered)
-            .distinct()
-            .join(starred, ["a", "b"], "left_anti")
         )
-        links = links.unionByName(_linked(cross, classes, texts, similarity, miss, scratch))
+        crowded = (
+            unsettled.filter(F.col("size") > CROWD)
+            .groupBy("set_key")
+            .agg(F.min("n").alias("n"), F.min("label").alias("label"), F.bool_or("loose").alias("loose"))
+        )
+        cross = paired.unionByName(_prefix_pairs(scratch.keep(crowded), met, similarity)).distinct().join(starred, ["a", "b"], "left_anti")
+        late = scratch.keep(_linked(cross, classes, met, similarity, miss))
 
-        labels = components(links, scratch).toDF("set_key", "label")
+        # Late links join whole stars, so only the stars' labels need joining.
+        ends = [stars.toDF(x, f"l{x}") for x in ("a", "b")]
+        bridges = late.join(ends[0], "a", "left").join(ends[1], "b", "left").select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b"))
+        joined = components(bridges, scratch).toDF("label", "joined")
+        known = stars.unionByName(joined.select(F.col("label").alias("set_key"), "label")).distinct()
+        labels = known.join(joined, "label", "left").select("set_key", F.coalesce("joined", "label").alias("label"))
         grouped = sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
         grouped = grouped.withColumn("label", F.coalesce("label", "set_key"))
         least = grouped.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
@@ -209,3 +246,13 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, miss: float =
                 "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
             )
         )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of `docs` for each near-duplicate component: the one with the smallest doc_id. All columns pass through.
+
+    Rows without shingles all stay, but for rows that repeat both id and text, of which one stays.
+    """
+    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("__id")).distinct()
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").withColumn("__text_key", F.md5("text"))
+    return rows.dropDuplicates(["doc_id", "__text_key"]).drop("__text_key")
