@@ -36,8 +36,6 @@ CHANNEL_TARGETS = ["E-Gene", "IEC", "MS2", "N gene", "ORF1ab", "RNaseP", "S gene
 CHANNEL_RESULTS = ["Inconclusive", "Negative", "Positive", "Void"]
 
 # Test date layouts: ISO-like with optional ' UTC', and day-first without seconds.
-DATE_ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) +([0-2]\d:[0-5]\d:[0-5]\d)( +(UTC)?)?$"
-DATE_DAY_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) +([0-2]\d:[0-5]\d)$"
 
 # A Cq value: optional sign, digits with optional fraction (or a fraction alone), optional exponent.
 CQ_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"

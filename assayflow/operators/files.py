@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import rules
-from assayflow.functions.columns import broadcast_if_small, utc
+from assayflow.functions.columns import utc
 from assayflow.sources.reports import file_checksums
 
 FILE_ORDER = ["centre_order", "file_name", "file_id"]
@@ -18,7 +18,7 @@ def _file_fed(centres: DataFrame) -> DataFrame:
 
 def discover_files(files: DataFrame, centres: DataFrame, run_time: str, max_age_days: int | None = 10) -> DataFrame:
     """Files of scheduled file-fed centres named exactly '*.csv', optionally modified within `max_age_days`."""
-    qualifying = broadcast_if_small(
+    qualifying = (
         _file_fed(centres).filter(F.col("scheduled")).select(F.col("name").alias("centre_name"), "centre_order")
     )
     out = files.join(qualifying, "centre_name").filter(F.col("file_name").endswith(".csv"))
@@ -34,7 +34,7 @@ def _anchored(pattern_col: str) -> F.Column:
 def classify_files(files: DataFrame, centres: DataFrame) -> DataFrame:
     """Files of file-fed centres whose name matches one of the centre's patterns, with consolidation flags and
     the date embedded in the name."""
-    cdim = broadcast_if_small(
+    cdim = (
         _file_fed(centres).select(
             F.col("name").alias("centre_name"),
             "consolidated_regex",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import rules
-from assayflow.functions.columns import broadcast_if_small, utc
+from assayflow.functions.columns import utc
 from assayflow.functions.ids import object_id_from, uuid_from
 from assayflow.functions.wells import pad_message_well
 from assayflow.session import cut_lineage
@@ -28,7 +28,7 @@ def capitalise(col: Column) -> Column:
 
 def message_centres(centres: DataFrame) -> DataFrame:
     """Per lab id, the first message-fed centre (by centre_order) whose default lab it is."""
-    return broadcast_if_small(
+    return (
         centres.filter(F.col("data_source") == rules.MESSAGE_FED)
         .groupBy(F.col("lab_id_default").alias("lab_id"))
         .agg(F.min_by(F.struct(F.col("name").alias("centre_name"), "feedback_prefix"), F.col("centre_order")).alias("__c"))
@@ -151,15 +151,15 @@ def admit_plate_messages(
     candidate_samples: DataFrame,
     source_plates: DataFrame,
     stored_samples: DataFrame,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Decide error-free create messages in delivery order: code 7 (plate of another lab), code 8 (sample exists),
     or accepted. Rejected messages claim nothing.
 
-    Decisions are made in rounds. A message is decided once every earlier message that could conflict with it
-    (sharing a sample key, or the plate under another lab) is decided; its outcome then depends only on stored
-    tables and accepted earlier messages. Conflicts are found with per-key and per-plate aggregates, never by
-    pairing messages. Each round is checkpointed so the plan does not grow with the number of rounds.
+    Decisions are made in rounds until every message has one. A message is rejected as soon as a stored or accepted
+    earlier message is known to hold one of its sample keys, or its plate under another lab, and then blocks nobody; it is
+    accepted once no undecided earlier message could do so. Conflicts are found with per-key and per-plate aggregates,
+    never by pairing messages. Codes and counts follow from the accepted messages in one last pass. Each round is
+    written out, so the plan does not grow with the number of rounds.
 
     `candidates`: seq, plate_barcode, lab_id. `candidate_samples`: seq, sample_index and the sample key.
     Returns seq, accepted, codes, conflicting_samples.
@@ -178,69 +178,69 @@ def admit_plate_messages(
     keys = keys.withColumn("__kstruct", F.struct(*SAMPLE_KEY))
     keys = cut_lineage(keys.select("seq", "sample_index", "__key", "__kstruct", "stored_hit"))
 
-    state = msgs.withColumn("status", F.lit("undecided")).withColumn("code", F.lit(None).cast("int")).withColumn(
-        "n8", F.lit(0)
-    )
-    state = cut_lineage(state)
-    for _ in range(max_rounds):
-        und = state.filter(F.col("status") == "undecided")
-        if und.limit(1).count() == 0:
-            break
-        acc = state.filter(F.col("status") == "accepted")
+    state = cut_lineage(msgs.withColumn("status", F.when(F.col("static7"), F.lit("rejected")).otherwise(F.lit("undecided"))))
+    while not state.filter("status = 'undecided'").isEmpty():
+        und, acc = state.filter("status = 'undecided'"), state.filter("status = 'accepted'")
         # Per key: earliest undecided and earliest accepted message holding it.
-        kstat = keys.join(state.select("seq", "status"), "seq").groupBy("__key", "__kstruct").agg(
+        live = keys.join(state.filter("status != 'rejected'").select("seq", "status"), "seq")
+        kstat = live.groupBy("__key", "__kstruct").agg(
             F.min(F.when(F.col("status") == "undecided", F.col("seq"))).alias("u_min"),
             F.min(F.when(F.col("status") == "accepted", F.col("seq"))).alias("a_min"),
         )
-        per_sample = keys.join(kstat, ["__key", "__kstruct"]).select(
-            "seq",
-            "sample_index",
-            F.coalesce(F.col("u_min") < F.col("seq"), F.lit(False)).alias("blocked"),
-            (F.col("stored_hit") | F.coalesce(F.col("a_min") < F.col("seq"), F.lit(False))).alias("hit"),
-        )
-        per_msg = per_sample.groupBy("seq").agg(
-            F.max(F.col("blocked").cast("int")).alias("kblocked"),
-            F.countDistinct(F.when(F.col("hit"), F.col("sample_index"))).alias("n_hit"),
+        per_msg = (
+            live.filter("status = 'undecided'")
+            .join(kstat, ["__key", "__kstruct"])
+            .groupBy("seq")
+            .agg(
+                F.bool_or(F.coalesce(F.col("u_min") < F.col("seq"), F.lit(False))).alias("kblocked"),
+                F.bool_or(F.col("stored_hit") | F.coalesce(F.col("a_min") < F.col("seq"), F.lit(False))).alias("hit"),
+            )
         )
         # Per plate: the lab of accepted messages (all accepted share one) and earliest undecided per lab.
-        plate_acc = acc.groupBy("plate_barcode").agg(F.min("seq").alias("pa_min"), F.first("lab_id").alias("pa_lab"))
         plate_und = und.groupBy("plate_barcode", "lab_id").agg(F.min("seq").alias("pu_min")).groupBy("plate_barcode").agg(
             F.collect_list(F.struct("lab_id", "pu_min")).alias("pu")
         )
-        cur = (
-            und.drop("status", "code", "n8")
-            .join(per_msg, "seq", "left")
-            .join(plate_acc, "plate_barcode", "left")
-            .join(plate_und, "plate_barcode", "left")
-        )
-        other_lab_waiting = F.exists(
-            F.coalesce(F.col("pu"), F.array()),
-            lambda x: (~x["lab_id"].eqNullSafe(F.col("lab_id"))) & (x["pu_min"] < F.col("seq")),
-        )
-        plate_conflict = F.col("static7") | F.coalesce((F.col("pa_min") < F.col("seq")) & ~F.col("pa_lab").eqNullSafe(F.col("lab_id")), F.lit(False))
-        blocked = F.coalesce(F.col("kblocked") == 1, F.lit(False))
-        decided = plate_conflict | (~other_lab_waiting & ~blocked)
-        n_hit = F.coalesce(F.col("n_hit"), F.lit(0))
+        cur = und.join(per_msg, "seq", "left").join(_plate_owners(acc), "plate_barcode", "left").join(plate_und, "plate_barcode", "left")
+        waiting = F.exists("pu", lambda x: (~x["lab_id"].eqNullSafe(F.col("lab_id"))) & (x["pu_min"] < F.col("seq")))
         new = cur.select(
-            "seq",
-            "plate_barcode",
-            "lab_id",
-            "static7",
-            F.when(~decided, F.lit("undecided"))
-            .when(plate_conflict, F.lit("rejected"))
-            .when(n_hit > 0, F.lit("rejected"))
+            *msgs.columns,
+            F.when(_plate_taken() | F.coalesce("hit", F.lit(False)), F.lit("rejected"))
+            .when(waiting | F.coalesce("kblocked", F.lit(False)), F.lit("undecided"))
             .otherwise(F.lit("accepted"))
             .alias("status"),
-            F.when(decided & plate_conflict, F.lit(7)).when(decided & (n_hit > 0), F.lit(8)).cast("int").alias("code"),
-            F.when(decided & ~plate_conflict, n_hit).otherwise(F.lit(0)).cast("int").alias("n8"),
         )
-        state = cut_lineage(state.filter(F.col("status") != "undecided").unionByName(new))
-    return state.select(
-        "seq",
-        (F.col("status") == "accepted").alias("accepted"),
-        F.when(F.col("code").isNull(), F.array().cast("array<int>")).otherwise(F.array(F.col("code"))).alias("codes"),
-        F.col("n8").alias("conflicting_samples"),
+        state = cut_lineage(state.filter("status != 'undecided'").unionByName(new))
+
+    acc = state.filter("status = 'accepted'")
+    holders = keys.join(acc.select("seq"), "seq", "left_semi").groupBy("__key", "__kstruct").agg(F.min("seq").alias("a_min"))
+    hits = (
+        keys.join(holders, ["__key", "__kstruct"], "left")
+        .filter(F.col("stored_hit") | (F.col("a_min") < F.col("seq")))
+        .groupBy("seq")
+        .agg(F.countDistinct("sample_index").alias("n_hit"))
     )
+    refused = F.col("status") == "rejected"
+    code = F.when(refused, F.when(_plate_taken(), F.lit(7)).otherwise(F.lit(8)))
+    return (
+        state.join(_plate_owners(acc), "plate_barcode", "left")
+        .join(hits, "seq", "left")
+        .select("seq", (~refused).alias("accepted"), code.alias("code"), "n_hit")
+        .select(
+            "seq",
+            "accepted",
+            F.when(F.col("code").isNull(), F.array().cast("array<int>")).otherwise(F.array(F.col("code"))).alias("codes"),
+            F.when(F.col("code") == 8, F.col("n_hit")).otherwise(F.lit(0)).cast("int").alias("conflicting_samples"),
+        )
+    )
+
+
+def _plate_owners(accepted: DataFrame) -> DataFrame:
+    return accepted.groupBy("plate_barcode").agg(F.min("seq").alias("pa_min"), F.first("lab_id").alias("pa_lab"))
+
+
+def _plate_taken() -> Column:
+    """Whether another lab holds the plate, in the registry or by an accepted earlier message."""
+    return F.col("static7") | F.coalesce((F.col("pa_min") < F.col("seq")) & ~F.col("pa_lab").eqNullSafe(F.col("lab_id")), F.lit(False))
 
 
 def create_feedback(
@@ -318,7 +318,7 @@ def message_import_log(creates: DataFrame, admission: DataFrame, feedback: DataF
 
 
 def admitted_plates(admitted: DataFrame, source_plates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Plate UUID per admitted message's plate: the registered one, or a new registration.
+    """Plate UUID per admitted message's plate, also of messages without samples: the registered one, or a new registration.
 
     Returns (plate_barcode -> plate_uuid for all admitted plates, new source-plate rows stamped with the time of the
     first message naming the plate).
@@ -345,7 +345,7 @@ def store_rows(admitted: DataFrame, plate_uuids: DataFrame, columns: list[str])
     """Admitted message samples in sample-store shape (created and changed at their message's time)."""
     j = admitted.join(plate_uuids, "plate_barcode", "left")
     values = {
-        "sample_id": object_id_from(F.col("message_uuid"), F.col("sample_index"), salt="message-sample"),
+        "sample_id": object_id_from(F.col("message_uuid"), F.col("sample_index"), *[F.col(c) for c in SAMPLE_KEY], salt="message-sample"),
         "created_at": F.col("message_time"),
         "updated_at": F.col("message_time"),
     }

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import rules
-from assayflow.functions.columns import broadcast_if_small
 from assayflow.functions.wells import well_index
 
 SAMPLE_ORDER = ["created_at", "sample_id"]
@@ -41,7 +40,7 @@ def register_pick_plates(pick_plates: DataFrame, samples: DataFrame, centres: Da
     """Next pick-plate table: existing plates kept (or 'failed' when a stored plate has no state), unseen stored
     plates added as pending 96-well plates of their centre's labware class. Adds `outcome`."""
     plates = stored_plates(samples)
-    labware = broadcast_if_small(centres.select(F.col("name").alias("source"), "labware_class"))
+    labware = centres.select(F.col("name").alias("source"), "labware_class")
     existing = pick_plates.join(plates.select("plate_barcode", F.lit(True).alias("__stored")), "plate_barcode", "left")
     existing = existing.select(
         "plate_barcode",

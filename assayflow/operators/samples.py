@@ -104,7 +104,7 @@ def consortium_pool(centres: DataFrame, used_ids: DataFrame, pool_size: int = ru
     return unused.withColumn("rank", F.row_number().over(w)).select("prefix", "rank", "consortium_id")
 
 
-def serve_files(file_sizes: DataFrame, available: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def serve_files(file_sizes: DataFrame, available: DataFrame) -> DataFrame:
     """Which files get ids: in run order per prefix, a file is served when its row count fits the ids left.
 
     Decided in rounds over file-level rows: candidates that fit are served while their running total fits; the
@@ -117,10 +117,7 @@ def serve_files(file_sizes: DataFrame, available: DataFrame, max_rounds: int = 1
     state = cut_lineage(state)
     remain = cut_lineage(remain)
     w = Window.partitionBy("prefix").orderBy(*FILE_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for _ in range(max_rounds):
-        und = state.filter(F.col("status") == "undecided")
-        if und.limit(1).count() == 0:
-            break
+    while not (und := state.filter(F.col("status") == "undecided")).isEmpty():
         cur = und.drop("status").join(remain, "prefix", "left").withColumn("remaining", F.coalesce("remaining", F.lit(0)))
         too_big = cur.filter(F.col("n") > F.col("remaining")).drop("remaining").withColumn("status", F.lit("skipped"))
         fit = cur.filter(F.col("n") <= F.col("remaining")).withColumn("__cum", F.sum("n").over(w))

@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.functions import rules
-from assayflow.functions.columns import broadcast_if_small, first_code, size_bounded, strip, strip_sql
+from assayflow.functions.columns import first_code, strip, strip_sql
 from assayflow.functions.wells import pad_report_well
 from assayflow.session import cut_lineage
 from assayflow.sources.reports import file_summaries, numbered_records, raw_cells, split_cells
 
 CHANNEL_FIELDS = [f"ch{n}_{w}" for n in rules.CHANNELS for w in rules.CHANNEL_WORDS]
 KEY_COLUMNS = ["root_sample_id", "rna_id", "result", "lab_id"]
-# Above this many files the per-file layouts are joined by shuffle instead of being broadcast.
-MAX_BROADCAST_FILES = 200_000
 
 
 def _channel_pattern(n: int, word: str) -> str:
@@ -39,7 +37,7 @@ def file_layouts(files: DataFrame, lines: DataFrame, centres: DataFrame, add_lab
     """
     required = list(rules.REQUIRED_HEADERS) + ([] if add_lab_id else [rules.LAB_HEADER])
     summaries = file_summaries(lines.join(files.select("file_id"), "file_id", "left_semi"))
-    cdim = broadcast_if_small(
+    cdim = (
         centres.select(
             F.col("name").alias("centre_name"),
             "barcode_field",
@@ -162,10 +160,6 @@ def _parse_test_date(text: Column) -> Column:
 def layout_records(files: DataFrame, lines: DataFrame, centres: DataFrame, add_lab_id: bool = False) -> DataFrame:
     """Data records of readable files with their file layout attached (one join on file_id)."""
     layouts = file_layouts(files, lines, centres, add_lab_id).filter(~F.col("unreadable"))
-    if size_bounded(files, MAX_BROADCAST_FILES):
-        # One layout row per file: with a bounded number of files the layouts go to every task and the records,
-        # the large side, are judged where they already are.
-        layouts = F.broadcast(layouts)
     records = numbered_records(lines.join(files.select("file_id"), "file_id", "left_semi")).filter(F.col("line_number") >= 2)
     return records.join(layouts, "file_id").withColumn("raw_cells", raw_cells("record"))
 

@@ -68,6 +68,11 @@ class MessageFlow:
         cand_samples = self.create_samples.join(cands.select("seq"), "seq", "left_semi")
         return msg.admit_plate_messages(cands, cand_samples, self.t.source_plates, self.t.stored_samples)
 
+    @cached_property
+    def admitted_messages(self) -> DataFrame:
+        """Accepted creates, with and without samples."""
+        return self.creates.join(self.admission.filter("accepted").select("seq"), "seq", "left_semi")
+
     @cached_property
     def admitted_samples(self) -> DataFrame:
         """Samples of accepted creates, stamped with the message time as creation and change time."""

@@ -18,7 +18,6 @@ from assayflow.functions.columns import utc
 from assayflow.operators import files as file_ops
 from assayflow.operators import picklist, samples, validate, warehouse
 from assayflow.session import cut_lineage
-from assayflow.sources.reports import file_checksums
 from assayflow.sources.tables import Tables, write_snapshot
 
 FILE_CODES = [2, 10, 34]
@@ -321,7 +320,3 @@ def smallest_lines(issues: DataFrame, k: int, block: int = 8192) -> DataFrame:
     return per_block.groupBy("file_id", "code").agg(
         F.slice(F.array_sort(F.collect_list("line_number")), 1, k).cast("array<int>").alias("examples")
     )
-
-
-def file_md5(tables: Tables) -> DataFrame:
-    return file_checksums(tables.report_files.select("file_id"), tables.report_lines)

@@ -7,6 +7,9 @@ Two candidate sets appear: a scheduled run handles files of scheduled file-fed c
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from assayflow.functions.columns import utc
 from assayflow.operators import files as file_ops
 from assayflow.operators import samples, validate
 from assayflow.plans.report_flow import ReportFlow
+from assayflow.session import checkpoint_dir
 from assayflow.sources.tables import Tables
 
 RUN_TIME = "2021-03-01 00:00:00"
@@ -86,8 +90,13 @@ def record_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The scheduled run end to end: per handled file, its state, rows inserted and outcome."""
-    return scheduled_run(spark, folder).result
+    """The scheduled run end to end: per handled file, its state, rows inserted and outcome.
+
+    The next state of every store, the quarantine, the import records and the file ledger are written to a new folder beside the
+    job's intermediate tables before the result is returned.
+    """
+    out = os.path.join(checkpoint_dir(spark), "ingest", uuid.uuid4().hex)
+    return spark.read.parquet(scheduled_run(spark, folder).write(out)["ingest_results"])
 
 
 def warehouse_conflicts(spark: SparkSession, folder: str) -> DataFrame:

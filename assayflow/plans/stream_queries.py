@@ -24,7 +24,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def issue_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running issue counts per centre and code as report files stream in."""
     root = _run_folder(spark, "issue-counts")
-    files = report_streams.report_file_stream(spark, folder, "report_files.parquet")
+    files = report_streams.report_file_stream(spark, os.path.join(folder, "report_files.parquet"))
     state = report_streams.run_issue_counts(
         spark, files, Tables(spark, folder), RUN_TIME, os.path.join(root, "state"), os.path.join(root, "checkpoint")
     )
@@ -34,7 +34,7 @@ def issue_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental report ingest with priority propagation per trigger: one row per handled file."""
     root = _run_folder(spark, "report-stream")
-    files = report_streams.report_file_stream(spark, folder, "report_files.parquet")
+    files = report_streams.report_file_stream(spark, os.path.join(folder, "report_files.parquet"))
     state = report_streams.run_report_ingest(
         spark, files, Tables(spark, folder), RUN_TIME, os.path.join(root, "state"), os.path.join(root, "checkpoint")
     )
@@ -44,7 +44,7 @@ def report_stream(spark: SparkSession, folder: str) -> DataFrame:
 def create_plate_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Create-plate messages processed as a stream: feedback per create message."""
     root = _run_folder(spark, "create-plate-stream")
-    feed = message_streams.message_stream(spark, folder, "plate_messages.parquet")
+    feed = message_streams.message_stream(spark, os.path.join(folder, "plate_messages.parquet"))
     state = message_streams.run_create_plates(
         spark, feed, Tables(spark, folder), RUN_TIME, os.path.join(root, "state"), os.path.join(root, "checkpoint")
     )
@@ -54,7 +54,7 @@ def create_plate_stream(spark: SparkSession, folder: str) -> DataFrame:
 def update_sample_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Update-sample messages processed as a stream: feedback per update message."""
     root = _run_folder(spark, "update-sample-stream")
-    feed = message_streams.message_stream(spark, folder, "plate_messages.parquet")
+    feed = message_streams.message_stream(spark, os.path.join(folder, "plate_messages.parquet"))
     state = message_streams.run_update_samples(
         spark, feed, Tables(spark, folder), os.path.join(root, "state"), os.path.join(root, "checkpoint")
     )

@@ -118,7 +118,8 @@ def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
     per-file step. Files are hashed in parallel.
     """
     per_file = (
-        lines.dropDuplicates(["file_id", "line_no"])
+        lines.join(files.select("file_id"), "file_id", "left_semi")
+        .dropDuplicates(["file_id", "line_no"])
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("__lines"))
         .select("file_id", F.md5(F.array_join(F.transform("__lines", lambda s: s["text"]), "\n")).alias("md5"))
@@ -142,8 +143,3 @@ def scan_reports(files: DataFrame, lines: DataFrame) -> DataFrame:
     return records.join(headers, "file_id").select(
         "file_id", "line_number", "header", split_cells("record").alias("cells")
     )
-
-
-def unreadable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Files whose content holds control characters (issue 10): file_id."""
-    return file_summaries(lines.join(files.select("file_id"), "file_id", "left_semi")).filter("unreadable").select("file_id")

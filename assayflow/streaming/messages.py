@@ -13,7 +13,7 @@ from assayflow.operators import messages as msg
 from assayflow.operators import picklist, updates
 from assayflow.plans.message_flow import MessageFlow
 from assayflow.sources.messages import ENVELOPE_SCHEMA
-from assayflow.sources.tables import Tables
+from assayflow.sources.tables import Tables, stream_table
 from assayflow.streaming.state import BatchState
 
 CREATE_FEEDBACK_SCHEMA = T.StructType(
@@ -40,14 +40,9 @@ STORE_KEYS = {"stored_samples": None, "source_plates": None, "pick_plates": None
 UPDATE_KEYS = {"stored_samples": ["sample_id"], "pick_wells": ["plate_barcode", "well_index"]}
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of message envelopes (seq, subject, body) landing as Parquet files in `folder`."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of message envelopes (seq, subject, body) landing as Parquet files in the table at `path`."""
+    return stream_table(spark, path, ENVELOPE_SCHEMA, files_per_trigger)
 
 
 def run_create_plates(
@@ -63,7 +58,7 @@ def run_create_plates(
         creates_only = batch.filter(F.col("subject") == "create-plate-map")
         flow = MessageFlow(tables.replace(plate_messages=creates_only, **current))
         admitted = flow.admitted_samples
-        uuids, new_plates = msg.admitted_plates(admitted, current["source_plates"])
+        uuids, new_plates = msg.admitted_plates(flow.admitted_messages, current["source_plates"])
         stored_cols = initial["stored_samples"].columns
         new_samples = store_rows(admitted, uuids, stored_cols)
         reg = picklist.register_pick_plates(current["pick_plates"], new_samples, tables.centres)

@@ -17,7 +17,7 @@ from assayflow.operators import backfill, picklist, warehouse
 from assayflow.operators.changes import apply_changes
 from assayflow.plans.report_flow import ReportFlow
 from assayflow.sources.reports import REPORT_FILE_SCHEMA
-from assayflow.sources.tables import Tables
+from assayflow.sources.tables import Tables, stream_table
 from assayflow.streaming.state import BatchState
 
 LEDGER_SCHEMA = T.StructType([T.StructField("centre_name", T.StringType()), T.StructField("md5", T.StringType())])
@@ -44,14 +44,9 @@ STORE_KEYS = {
 STORES = [*STORE_KEYS, "priorities"]
 
 
-def report_file_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of report-file rows landing as Parquet files in `folder`."""
-    reader = spark.readStream.schema(REPORT_FILE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+def report_file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of report-file rows landing as Parquet files in the table at `path`."""
+    return stream_table(spark, path, REPORT_FILE_SCHEMA, files_per_trigger)
 
 
 def _seen_ledger(state: BatchState, batch_id: int) -> DataFrame:

@@ -24,7 +24,7 @@ def test_one_trigger_equals_batch_ingest_then_propagation(spark):
     folder = data_dir("sf0.001")
     tables = Tables(spark, folder)
     root = tempfile.mkdtemp(prefix="report-stream-")
-    files = report_streams.report_file_stream(spark, folder, "report_files.parquet")
+    files = report_streams.report_file_stream(spark, f"{folder}/report_files.parquet")
     state = report_streams.run_report_ingest(
         spark, files, tables, RUN, os.path.join(root, "state"), os.path.join(root, "checkpoint")
     )

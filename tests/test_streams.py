@@ -46,10 +46,10 @@ def test_update_stream_equals_batch_across_restart(spark, folder):
     # The first run sees half the feed; after a stop, the rest arrives and the restart resumes from the checkpoint.
     # Stores are compacted every second batch, so the restart reads a compacted snapshot plus later changes.
     write_feed_parts(spark, folder, arrivals, 4, range(0, 2))
-    feed = message_streams.message_stream(spark, arrivals, None, files_per_trigger=1)
+    feed = message_streams.message_stream(spark, arrivals, files_per_trigger=1)
     message_streams.run_update_samples(spark, feed, tables, state_root, checkpoint, compact_every=2)
     write_feed_parts(spark, folder, arrivals, 4, range(2, 4))
-    feed = message_streams.message_stream(spark, arrivals, None, files_per_trigger=1)
+    feed = message_streams.message_stream(spark, arrivals, files_per_trigger=1)
     state = message_streams.run_update_samples(spark, feed, tables, state_root, checkpoint, compact_every=2)
     assert len(state.committed()) >= 3
     assert os.path.exists(os.path.join(state_root, "_compacted", "stored_samples", "upto=1", "_SUCCESS"))
@@ -68,7 +68,7 @@ def test_create_stream_equals_batch(spark, folder):
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
     write_feed_parts(spark, folder, arrivals, 3, range(0, 3))
     root = tempfile.mkdtemp(prefix="create-")
-    feed = message_streams.message_stream(spark, arrivals, None, files_per_trigger=1)
+    feed = message_streams.message_stream(spark, arrivals, files_per_trigger=1)
     state = message_streams.run_create_plates(
         spark, feed, Tables(spark, folder), "2021-03-01 00:00:00", os.path.join(root, "state"), os.path.join(root, "ckpt"), compact_every=2
     )
