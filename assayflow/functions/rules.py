@@ -35,8 +35,6 @@ RESULTS = ["Positive", "Negative", "limit of detection", "Void"]
 CHANNEL_TARGETS = ["E-Gene", "IEC", "MS2", "N gene", "ORF1ab", "RNaseP", "S gene"]
 CHANNEL_RESULTS = ["Inconclusive", "Negative", "Positive", "Void"]
 
-# Test date layouts: ISO-like with optional ' UTC', and day-first without seconds.
-
 # A Cq value: optional sign, digits with optional fraction (or a fraction alone), optional exponent.
 CQ_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 CQ_SPECIAL_PATTERN = r"(?i)^[+-]?(nan|infinity)$"
