@@ -25,9 +25,9 @@ class BackfillBlocked(RuntimeError):
     """A backfill refused to run because a precondition failed."""
 
 
-def _replace_columns(base: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def replace_columns(base: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """`base` with `columns` taken from `changes` for rows whose `key` appears there."""
-    ch = changes.select(key, *[F.col(c).alias(f"__new_{c}") for c in columns], F.lit(True).alias("__hit"))
+    ch = changes.dropDuplicates([key]).select(key, *[F.col(c).alias(f"__new_{c}") for c in columns], F.lit(True).alias("__hit"))
     j = base.join(ch, key, "left")
     for c in columns:
         j = j.withColumn(c, F.when(F.col("__hit").isNotNull(), F.col(f"__new_{c}")).otherwise(F.col(c)))
@@ -74,12 +74,32 @@ def apply_classification(
 ) -> StoreChanges:
     """Write classifier columns to the store (updated_at unchanged) and to warehouse rows of the same sample id
     (updated_at moved to the run time, current flag untouched)."""
-    next_samples = _replace_columns(samples, classified, "sample_id", CLASSIFIER_COLUMNS)
+    next_samples = replace_columns(samples, classified, "sample_id", CLASSIFIER_COLUMNS)
     wh_changes = classified.withColumn("updated_at", utc(run_time))
-    next_wh = _replace_columns(warehouse_rows, wh_changes, "sample_id", CLASSIFIER_COLUMNS + ["updated_at"])
+    next_wh = replace_columns(warehouse_rows, wh_changes, "sample_id", CLASSIFIER_COLUMNS + ["updated_at"])
     return StoreChanges(samples=next_samples, warehouse=next_wh)
 
 
+def export_to_pick_list(
+    pick_plates: DataFrame, pick_wells: DataFrame, samples: DataFrame, centres: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Next (pick plates, pick wells) after registering the samples' plates and writing their positives' wells."""
+    registered = picklist.register_pick_plates(pick_plates, samples, centres)
+    wells, _, plates = picklist.upsert_pick_wells(pick_wells, registered, samples)
+    return plates.drop("outcome"), wells
+
+
+def relink(warehouse_rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Next warehouse after pointing rows at stored samples; `links` has sample_id, outcome and warehouse_id.
+
+    A row that already points at one of its samples keeps it; of several new ones the smallest id is taken.
+    """
+    settled = links.filter("outcome = 'unchanged'").select("warehouse_id")
+    new = links.filter("outcome = 'relinked'").join(settled, "warehouse_id", "left_anti")
+    chosen = new.groupBy(F.col("warehouse_id").alias("id")).agg(F.min("sample_id").alias("sample_id"))
+    return replace_columns(warehouse_rows, chosen, "id", ["sample_id"])
+
+
 def refresh_wells(pick_wells: DataFrame, pick_plates: DataFrame, changed_samples: DataFrame) -> DataFrame:
     """Rewrite the pick-list wells of changed samples on pending plates with their new state and properties."""
     reg = pick_plates.withColumn("outcome", F.lit("kept"))
@@ -154,10 +174,10 @@ def priority_changes(
     Returns (priorities with updated processed flags, changed rows per store, failed plates with issue 33). The
     warehouse changes replace rows by `id`, pick-well writes replace by (plate_barcode, well_index), and pick-plate
     rows are additions. A request is processed when its sample exists and its plate's pick-list write did not fail;
-    the sample store is unchanged.
+    the sample store is unchanged. Several open requests for one sample count as one that asks for all they ask for.
     """
-    req = priorities.filter(~F.col("processed"))
-    joined = req.select("sample_id", F.col("must_sequence").alias("__must"), F.col("preferentially_sequence").alias("__pref")).join(
+    req = priorities.filter(~F.col("processed")).groupBy("sample_id")
+    joined = req.agg(F.max("must_sequence").alias("__must"), F.max("preferentially_sequence").alias("__pref")).join(
         samples, "sample_id"
     )
     joined = joined.withColumn("must_sequence", F.col("__must")).withColumn("preferentially_sequence", F.col("__pref")).drop("__must", "__pref")

@@ -1,18 +1,25 @@
-"""Backfill, reclassification and priority queries. Each function takes a Spark session and the folder holding the
-table snapshots, and returns the rows the job reports; the job's next table states come from the operators in
-`assayflow.operators.backfill` and are written by `assayflow.plans.jobs`.
+"""Backfill, reclassification and priority jobs. Each function takes a Spark session and the folder holding the table
+snapshots and returns the rows it reports. Classification, UUID repair and relinking also write the next state of every
+table that they change to a new folder.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions import rules
 from assayflow.functions.columns import minute_stamp, utc
 from assayflow.operators import backfill, picks
+from assayflow.operators.backfill import StoreChanges
+from assayflow.plans import store_queries
 from assayflow.plans.store_queries import created_range, pending_positives
-from assayflow.sources.tables import Tables
+from assayflow.session import checkpoint_dir
+from assayflow.sources.tables import Tables, write_snapshot
 
 RUN_TIME = "2021-03-01 00:00:00"
 WAREHOUSE_VIEW = [
@@ -21,6 +28,21 @@ WAREHOUSE_VIEW = [
 ]
 
 
+def write_changes(changes: StoreChanges, report: DataFrame, out: str) -> dict[str, str]:
+    """Write the next state of every table in `changes`, then the report, under `out`; returns name -> path."""
+    states = {f.name: getattr(changes, f.name) for f in fields(changes)} | {"report": report}
+    paths = {name: os.path.join(out, name) for name, state in states.items() if state is not None}
+    for name, path in paths.items():
+        write_snapshot(states[name], path)
+    return paths
+
+
+def _done(spark: SparkSession, changes: StoreChanges, report: DataFrame) -> DataFrame:
+    """The report, once all of a job's tables are written beside its intermediate tables."""
+    out = os.path.join(checkpoint_dir(spark), "backfill", uuid.uuid4().hex)
+    return spark.read.schema(report.schema).parquet(write_changes(changes, report, out)["report"])
+
+
 def _picked(t: Tables) -> DataFrame:
     return picks.picked_samples(t.lims_samples, t.pick_events, t.warehouse_samples)
 
@@ -33,7 +55,11 @@ def reclassify_scope(t: Tables) -> DataFrame:
 def reclassify_unpicked(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier columns under the current rule for unpicked positives on pending plates."""
     t = Tables(spark, folder)
-    return backfill.classify_in_scope(reclassify_scope(t), rules.CURRENT_RULE_VERSION, RUN_TIME)
+    classified = backfill.classify_in_scope(reclassify_scope(t), rules.CURRENT_RULE_VERSION, RUN_TIME)
+    changes = backfill.apply_classification(t.stored_samples, t.warehouse_samples, classified, RUN_TIME)
+    changed = changes.samples.join(classified, "sample_id", "left_semi")
+    changes.pick_wells = backfill.refresh_wells(t.pick_wells, t.pick_plates, changed)
+    return _done(spark, changes, classified)
 
 
 def legacy_scope(t: Tables, start: str, end: str, force: bool) -> DataFrame:
@@ -59,7 +85,8 @@ def classify_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier columns under each sample's first-pick rule version for 2020-09-01 to 2020-12-17 (half-open)."""
     t = Tables(spark, folder)
     scope = legacy_scope(t, "2020-09-01 00:00:00", "2020-12-17 00:00:00", force=True)
-    return backfill.classify_by_version(scope, RUN_TIME)
+    classified = backfill.classify_by_version(scope, RUN_TIME)
+    return _done(spark, backfill.apply_classification(t.stored_samples, t.warehouse_samples, classified, RUN_TIME), classified)
 
 
 def backfill_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,12 +161,23 @@ def repair_uuids_since(spark: SparkSession, folder: str) -> DataFrame:
     j = t.stored_samples.join(latest, "sample_id")
     changed = j.filter(~F.col("sample_uuid").eqNullSafe(F.col("new_uuid")))
     lo, hi = minute_stamp("201101_0000"), minute_stamp("210226_2359")
-    return changed.select(
+    repaired = changed.select(
         "sample_id",
         F.col("sample_uuid").alias("old_uuid"),
         "new_uuid",
         ((F.col("created_at") >= lo) & (F.col("created_at") <= hi)).alias("exported"),
     )
+    new = repaired.select("sample_id", F.col("new_uuid").alias("sample_uuid"), F.lit(True).alias("uuid_updated"))
+    samples = backfill.replace_columns(t.stored_samples, new, "sample_id", ["sample_uuid", "uuid_updated"])
+    exported = samples.join(repaired.filter("exported"), "sample_id", "left_semi")
+    plates, wells = backfill.export_to_pick_list(t.pick_plates, t.pick_wells, exported, t.centres)
+    return _done(spark, StoreChanges(samples=samples, pick_plates=plates, pick_wells=wells), repaired)
+
+
+def relink_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored sample, the warehouse row pointed back at it by RNA id, or why none was."""
+    links = store_queries.relink_warehouse(spark, folder)
+    return _done(spark, StoreChanges(warehouse=backfill.relink(Tables(spark, folder).warehouse_samples, links)), links)
 
 
 def propagate_priorities(spark: SparkSession, folder: str) -> DataFrame:
