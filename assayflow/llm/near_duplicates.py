@@ -12,9 +12,10 @@ Two documents are linked when their sets of word shingles overlap by at least `s
    `miss`. Survivors are verified on their full shingle sets.
 4. Where the members of a bucket still lie in several components, those outside the largest one are compared with the
    members of the others. In buckets of up to `CROWD` members they meet pair by pair. In larger ones they look for
-   partners by prefix filtering, which is exact too: shingles are ordered from rare to frequent, and two sets that reach
-   the threshold share one among the first quarter of each, with enough left behind it in both. A near copy with many
-   edits of its own fills its prefix with them, so the members of one large group do not all meet each other.
+   partners by prefix filtering, which is exact too: a class whose shingles are mostly its own has no partner, and the
+   others order theirs from rare to frequent. Two sets that reach the threshold share one among the first quarter of
+   either, with enough left behind it. A near copy with many edits of its own has few shingles left to look up, so
+   the members of one large group do not all meet each other.
 
 A pair at the threshold shares no band with a probability of about 6e-5 at the default 36 bands of 5 values.
 """
@@ -145,29 +146,36 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
     return likely.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a").filter(_reach(similarity)("ta", "tb")).select("a", "b")
 
 
-def _prefix_pairs(open_classes: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """Pairs (a, b) of classes with different labels, one of them `loose`, that may still reach the similarity."""
-    sets = texts.join(open_classes.select("set_key"), "set_key").select("set_key", F.explode(_shingles("text")).alias("shingle"))
-    common = sets.groupBy("shingle").agg(F.count("*").alias("held")).filter("held > 1")
-    by_class = Window.partitionBy("set_key")
+def _prefix_pairs(crowded: DataFrame, texts: DataFrame, similarity: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of classes with different labels, one of them `loose`, that may still reach the similarity.
+
+    Shingles that no other class holds bound what a class can share, and need no join to be counted: their one holder
+    is the least. Only loose classes that may still have a partner order their shingles by frequency.
+    """
+    sets = scratch.keep(texts.join(crowded, "set_key").select(*crowded.columns, F.explode(_shingles("text")).alias("shingle")))
+    holders = scratch.keep(sets.groupBy("shingle").agg(F.count("*").alias("held"), F.min("set_key").alias("set_key")))
+    own = holders.filter("held = 1").groupBy("set_key").agg(F.count("*").alias("own"))
+    common = F.col("n") - F.coalesce("own", F.lit(0))
+    able = scratch.keep(crowded.join(own, "set_key", "left").withColumn("common", common).drop("own").filter(100 * F.col("common") >= similarity * F.col("n")))
+    rank = F.row_number().over(Window.partitionBy("set_key").orderBy("held", "shingle"))
     prefixes = (
-        sets.join(common, "shingle")
-        .withColumn("rank", F.row_number().over(by_class.orderBy("held", "shingle")))
-        .withColumn("common", F.count("*").over(by_class))
-        .join(open_classes, "set_key")
-        .withColumn("behind", F.col("common") - F.col("rank") + 1)  # shingles from this one on
+        sets.join(able.filter("loose").select("set_key", "common"), "set_key")
+        .join(holders.filter("held > 1").select("shingle", "held"), "shingle")
+        .withColumn("behind", F.col("common") - rank + 1)  # common shingles from this one on
         .filter(100 * F.col("behind") >= similarity * F.col("n"))
-        .select("shingle", "set_key", "n", "behind", "label", "loose")
     )
-    x, y = prefixes.filter("loose").alias("x"), prefixes.alias("y")
-    both, total = F.least("x.behind", "y.behind"), F.col("x.n") + F.col("y.n")
-    return x.join(
+    x, y = scratch.keep(prefixes.select("shingle", "set_key", "n", "behind", "label")).alias("x"), sets.alias("y")
+    needed = similarity * (F.col("x.n") + F.col("y.n"))  # in parts of 100 + similarity
+    met = x.join(
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.label") != F.col("y.label"))
         & (~F.col("y.loose") | (F.col("x.set_key") < F.col("y.set_key")))
-        & ((100 + similarity) * both >= similarity * total),
-    ).select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
+        & ((100 + similarity) * F.least("x.behind", "y.n") >= needed),
+    ).select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), needed.alias("needed"))
+    shared = able.select(F.col("set_key").alias("b"), "common")
+    pairs = met.distinct().join(shared, "b").filter((100 + similarity) * F.col("common") >= F.col("needed"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, miss: float = MISS) -> DataFrame:
@@ -227,7 +235,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, miss: float =
             .groupBy("set_key")
             .agg(F.min("n").alias("n"), F.min("label").alias("label"), F.bool_or("loose").alias("loose"))
         )
-        cross = paired.unionByName(_prefix_pairs(scratch.keep(crowded), met, similarity)).distinct().join(starred, ["a", "b"], "left_anti")
+        cross = paired.unionByName(_prefix_pairs(scratch.keep(crowded), met, similarity, scratch)).distinct().join(starred, ["a", "b"], "left_anti")
         late = scratch.keep(_linked(cross, classes, met, similarity, miss))
 
         # Late links join whole stars, so only the stars' labels need joining.
