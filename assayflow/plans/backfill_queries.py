@@ -1,6 +1,6 @@
 """Backfill, reclassification and priority jobs. Each function takes a Spark session and the folder holding the table
-snapshots and returns the rows it reports. Classification, UUID repair and relinking also write the next state of every
-table that they change to a new folder.
+snapshots and returns the rows it reports. Classification, warehouse replay, UUID copies and repairs, relinking and
+priorities also write the next state of every table that they change to a new folder.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ WAREHOUSE_VIEW = [
 ]
 
 
-def write_changes(changes: StoreChanges, report: DataFrame, out: str) -> dict[str, str]:
-    """Write the next state of every table in `changes`, then the report, under `out`; returns name -> path."""
+def write_changes(changes: StoreChanges, report: DataFrame | None, out: str) -> dict[str, str]:
+    """Write the next state of every table in `changes`, then the report if any, under `out`; returns name -> path."""
     states = {f.name: getattr(changes, f.name) for f in fields(changes)} | {"report": report}
     paths = {name: os.path.join(out, name) for name, state in states.items() if state is not None}
     for name, path in paths.items():
@@ -37,10 +37,11 @@ def write_changes(changes: StoreChanges, report: DataFrame, out: str) -> dict[st
     return paths
 
 
-def _done(spark: SparkSession, changes: StoreChanges, report: DataFrame) -> DataFrame:
-    """The report, once all of a job's tables are written beside its intermediate tables."""
+def _done(spark: SparkSession, changes: StoreChanges, report: DataFrame | None, result: str = "report") -> DataFrame:
+    """The report, or the table named by `result`, once all of a job's tables are written beside its intermediate tables."""
     out = os.path.join(checkpoint_dir(spark), "backfill", uuid.uuid4().hex)
-    return spark.read.schema(report.schema).parquet(write_changes(changes, report, out)["report"])
+    schema = (getattr(changes, result) if report is None else report).schema
+    return spark.read.schema(schema).parquet(write_changes(changes, report, out)[result])
 
 
 def _picked(t: Tables) -> DataFrame:
@@ -94,7 +95,7 @@ def backfill_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     scope = created_range(t.stored_samples, "201101_0000", "201130_2359", end_inclusive=True)
     nxt, _ = backfill.backfill_warehouse(t.warehouse_samples, scope, RUN_TIME)
-    return nxt.select(*WAREHOUSE_VIEW)
+    return _done(spark, StoreChanges(warehouse=nxt), None, "warehouse").select(*WAREHOUSE_VIEW)
 
 
 def pick_list_backfill_scope(t: Tables, start: str, end: str) -> tuple[DataFrame, DataFrame]:
@@ -141,13 +142,15 @@ def copy_uuids_by_plate(spark: SparkSession, folder: str) -> DataFrame:
     su = F.coalesce(F.col("__w_su"), F.col("sample_uuid"))
     pu = F.coalesce(F.col("__w_pu"), F.col("plate_uuid"))
     changed = ~su.eqNullSafe(F.col("sample_uuid")) | ~pu.eqNullSafe(F.col("plate_uuid"))
-    return j.select(
+    copied = j.select(
         "sample_id",
         su.alias("sample_uuid"),
         pu.alias("plate_uuid"),
         F.when(changed, F.lit(True)).otherwise(F.col("uuid_updated")).alias("uuid_updated"),
         F.when(changed, utc(RUN_TIME)).otherwise(F.col("updated_at")).alias("updated_at"),
     )
+    samples = backfill.replace_columns(t.stored_samples, copied, "sample_id", ["sample_uuid", "plate_uuid", "uuid_updated", "updated_at"])
+    return _done(spark, StoreChanges(samples=samples), copied)
 
 
 def repair_uuids_since(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,12 +184,12 @@ def relink_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def propagate_priorities(spark: SparkSession, folder: str) -> DataFrame:
-    """Priority requests after pushing unprocessed flags to warehouse and pick list."""
+    """Priority requests after pushing unprocessed flags to warehouse and pick list; written after those tables."""
     t = Tables(spark, folder)
-    out, _, _ = backfill.propagate_priorities(
+    _, changes, _ = backfill.propagate_priorities(
         t.priorities, t.stored_samples, t.warehouse_samples, t.pick_plates, t.pick_wells, t.centres, RUN_TIME
     )
-    return out
+    return _done(spark, changes, None, "priorities")
 
 
 def unresolved_priorities(spark: SparkSession, folder: str) -> DataFrame:

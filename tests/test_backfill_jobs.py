@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayflow.operators import backfill
 from assayflow.plans import backfill_queries
@@ -59,3 +60,22 @@ def test_repaired_uuids_are_written(spark, sf001, written):
     after = {r.sample_id: r.sample_uuid for r in spark.read.parquet(written["samples"]).collect()}
     assert report and after == before | {i: r.new_uuid for i, r in report.items()}
     assert {"pick_plates", "pick_wells"} <= set(written)
+
+
+def test_priorities_reach_the_written_tables(spark, sf001, written):
+    before = read_table(spark, sf001, "priorities")
+    result = backfill_queries.propagate_priorities(spark, sf001)
+    assert result.count() == before.count() and set(written) == {"warehouse", "pick_plates", "pick_wells", "priorities"}
+    done = result.filter("processed").join(before.filter("not processed"), "sample_id", "left_semi").select("sample_id").distinct()
+    flags = before.filter("not processed").groupBy("sample_id").agg(F.max("must_sequence").alias("asked"))
+    rows = spark.read.parquet(written["warehouse"]).select("sample_id", "must_sequence")
+    reached = done.join(flags, "sample_id").join(rows, "sample_id").filter("must_sequence <=> asked").select("sample_id").distinct()
+    assert reached.count() == done.count() > 0
+
+
+def test_replayed_samples_are_written_to_the_warehouse(spark, sf001, written):
+    result = backfill_queries.backfill_warehouse(spark, sf001)
+    before = read_table(spark, sf001, "warehouse_samples")
+    after = spark.read.parquet(written["warehouse"])
+    assert set(written) == {"warehouse"} and after.columns == before.columns and result.count() == after.count() > 0
+    assert before.select("id").exceptAll(after.select("id")).isEmpty()
