@@ -114,20 +114,30 @@ def backfill_pick_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_uuids(spark: SparkSession, folder: str) -> DataFrame:
-    """Per eligible unregistered plate: its lab and how many samples and warehouse rows get new UUIDs."""
+    """Per eligible unregistered plate: its lab and how many samples and warehouse rows get new UUIDs.
+
+    Eligible plates are those that pass every check: none of their samples has a UUID, and each has one warehouse row.
+    """
     t = Tables(spark, folder)
     plates = backfill.uuid_backfill_candidates(t.stored_samples, t.source_plates, t.warehouse_samples, require_no_plate_uuid=True)
     s = t.stored_samples.join(plates, "plate_barcode", "left_semi")
     filled = backfill.fill_sample_uuids(s)
-    attached, _ = backfill.attach_plates(filled, t.source_plates, RUN_TIME)
+    attached, registered = backfill.attach_plates(filled, t.source_plates, RUN_TIME)
     wh = t.warehouse_samples.select("sample_id").join(attached.select("sample_id", "plate_barcode"), "sample_id")
     lab = attached.groupBy("plate_barcode").agg(
         F.min_by(F.col("lab_id"), F.struct("created_at", "sample_id")).alias("lab_id"), F.count("*").alias("samples_updated")
     )
     rows = wh.groupBy("plate_barcode").agg(F.count("*").alias("warehouse_rows_updated"))
-    return lab.join(rows, "plate_barcode", "left").select(
+    report = lab.join(rows, "plate_barcode", "left").select(
         "plate_barcode", "lab_id", "samples_updated", F.coalesce(F.col("warehouse_rows_updated"), F.lit(0)).cast("long").alias("warehouse_rows_updated")
     )
+    columns = ["sample_uuid", "plate_uuid"]
+    changes = StoreChanges(
+        samples=backfill.replace_columns(t.stored_samples, attached, "sample_id", columns),
+        warehouse=backfill.replace_columns(t.warehouse_samples, attached, "sample_id", columns),
+        source_plates=t.source_plates.unionByName(registered, allowMissingColumns=True),
+    )
+    return _done(spark, changes, report)
 
 
 def copy_uuids_by_plate(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,3 +79,41 @@ def test_replayed_samples_are_written_to_the_warehouse(spark, sf001, written):
     after = spark.read.parquet(written["warehouse"])
     assert set(written) == {"warehouse"} and after.columns == before.columns and result.count() == after.count() > 0
     assert before.select("id").exceptAll(after.select("id")).isEmpty()
+
+
+@pytest.fixture
+def legacy_plate(spark, schemas, sf001, tmp_path):
+    """A folder of tables: plate P1 without UUIDs in the sample store, and P2, which has them."""
+    stored = [sample("s1", "R1", "P1_A01"), sample("s2", "R2", "P1_A02", well="A02"),
+              sample("s3", "R3", "P2_A01", plate="P2", sample_uuid="u3", plate_uuid="p2")]
+
+    def build(warehouse_uuids):
+        rows = [dict(s, id=i, is_current=True) for i, s in enumerate(stored)]
+        rows[0] |= warehouse_uuids
+        frame(spark, schemas["stored_samples"], stored).write.parquet(f"{tmp_path}/stored_samples.parquet")
+        frame(spark, schemas["warehouse_samples"], rows).write.parquet(f"{tmp_path}/warehouse_samples.parquet")
+        read_table(spark, sf001, "source_plates").limit(0).write.parquet(f"{tmp_path}/source_plates.parquet")
+        return str(tmp_path)
+
+    return build
+
+
+def _uuids(spark, path):
+    return {r.sample_id: (r.sample_uuid, r.plate_uuid) for r in spark.read.parquet(path).collect()}
+
+
+def test_legacy_plates_get_the_same_uuids_in_both_stores(spark, legacy_plate, written):
+    report = backfill_queries.backfill_uuids(spark, legacy_plate({})).collect()
+    assert [tuple(r) for r in report] == [("P1", "AL", 2, 2)]
+    samples = _uuids(spark, written["samples"])
+    assert samples == _uuids(spark, written["warehouse"]) and samples["s3"] == ("u3", "p2")
+    plate = [(r.barcode, r.plate_uuid) for r in spark.read.parquet(written["source_plates"]).collect()]
+    assert plate == [("P1", samples["s1"][1])] and samples["s1"][1] == samples["s2"][1]
+    assert None not in {samples["s1"][0], samples["s2"][0]} and samples["s1"][0] != samples["s2"][0]
+
+
+def test_warehouse_uuids_are_copied_to_the_store(spark, legacy_plate, written):
+    folder = legacy_plate({"sample_uuid": "u1", "plate_uuid": "p1"})
+    report = {r.sample_id: r.uuid_updated for r in backfill_queries.copy_uuids_by_plate(spark, folder).collect()}
+    assert report == {"s1": True, "s2": None}
+    assert _uuids(spark, written["samples"]) == {"s1": ("u1", "p1"), "s2": (None, None), "s3": ("u3", "p2")}
