@@ -13,10 +13,15 @@ from assayflow.sources.tables import read_table
 LANGUAGE_MIX = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
-def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of texts. Python workers get them in small batches, so that very long ones fit into memory together."""
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches, so that very long ones fit into memory together."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
+def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of texts, read for work in small batches."""
+    small_batches(spark)
     return read_table(spark, folder, name)
 
 

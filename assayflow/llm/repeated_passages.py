@@ -11,6 +11,8 @@ brought together first:
 3. What is left, mostly the edges of shared passages, is grouped by anchor. Each batch of groups is suffix-sorted in two
    stages, and neighbours with a common prefix of `size` bytes are repeated windows. An anchor with very many different
    segments is spread over several batches, whose distinct windows are then matched by their hashes.
+
+Passages can also be measured in words: each word becomes a code of fixed width, and the same search runs over the codes.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayflow.llm.suffix_sort import repeated_starts
-from assayflow.llm.text_bytes import SubstringHashes, mix, slices
+from assayflow.llm.text_bytes import SubstringHashes, mix, slices, word_bounds
 from assayflow.session import Scratch, cut_lineage
 
 SIZE = 400
+WORDS = 51
+CODE_BYTES = 8  # of a word's hash
 GRAM = 64
 PLACE_BITS = 30  # of a minimum's place; the other bits order the runs by hash
 BATCH_BYTES = 1 << 20
@@ -45,9 +49,12 @@ def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def _segments(size: int):
+def _segments(size: int, step: int):
     def find(column: pa.Array) -> pa.Array:
-        """The segments of each text: anchor, hash of the segment, first window and number of windows."""
+        """The segments of each text: anchor, hash of the segment, first window and number of windows.
+
+        Segments begin and end with windows that start at multiples of `step`; so do the texts and `size`.
+        """
         parts: list[tuple[np.ndarray, ...]] = []
         counts = np.zeros(len(column), np.int64)
         for first, last, data, ends in slices(column):
@@ -62,13 +69,13 @@ def _segments(size: int):
             long = np.flatnonzero(lengths >= size)
             inside[ends[long]] += 1
             inside[ends[long + 1] - size + 1] -= 1
-            starts = np.flatnonzero(np.cumsum(inside[:-1]))
+            starts = np.flatnonzero(np.cumsum(inside[:-1])[::step]) * step
             if not len(starts):
                 continue
-            new = np.concatenate([[True], (at[starts[1:]] != at[starts[:-1]]) | (np.diff(starts) > 1)])
+            new = np.concatenate([[True], (at[starts[1:]] != at[starts[:-1]]) | (np.diff(starts) > step)])
             heads = np.flatnonzero(new)
-            windows = np.diff([*heads, len(starts)])
             begin = starts[heads]
+            windows = starts[np.append(heads[1:], len(starts)) - 1] - begin + 1
             anchor = grams[at[begin]]
             digest = mix(hashes.of(begin, begin + windows - 1 + size) + (at[begin] - begin).astype(np.uint64))
             row = np.searchsorted(ends, begin, "right") - 1
@@ -92,7 +99,7 @@ def _cut_segments(size: int):
     return cut
 
 
-def _match_segments(size: int):
+def _match_segments(size: int, step: int):
     """Suffix-sort batches of whole groups; rows arrive ordered by (anchor, part).
 
     Returns repeated stretches as (text_key, start, windows). Groups that have more than one part also return each
@@ -107,12 +114,14 @@ def _match_segments(size: int):
         marks = np.zeros(len(data) + 1, np.int64)
         np.add.at(marks, bounds[:-1], 1)
         np.add.at(marks, bounds[:-1] + windows, -1)
-        order, group = repeated_starts(data, bounds, np.cumsum(marks[:-1]) > 0, size)
+        starts = np.cumsum(marks[:-1]) > 0
+        starts &= np.arange(len(data)) % step == 0
+        order, group = repeated_starts(data, bounds, starts, size)
         often = np.bincount(group)[group] > 1
         found = np.sort(order[often])
         row = np.searchsorted(bounds, found, "right") - 1
-        heads = np.flatnonzero(np.concatenate([[True], (np.diff(found) > 1) | (np.diff(row) > 0)])) if len(found) else np.zeros(0, np.int64)
-        lengths = np.diff([*heads, len(found)])
+        heads = np.flatnonzero(np.concatenate([[True], (np.diff(found) > step) | (np.diff(row) > 0)])) if len(found) else np.zeros(0, np.int64)
+        lengths = found[np.append(heads[1:], len(found)) - 1] - found[heads] + 1 if len(found) else heads
         out = [(rows[row[i]], int(found[i] - bounds[row[i]]), int(n), None) for i, n in zip(heads, lengths, strict=True)]
         if any(r["parts"] > 1 for r in rows):
             one = order[np.concatenate([[True], np.diff(group) > 0])]
@@ -164,18 +173,45 @@ def _cut(size: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
-    """`docs` with a struct column `repeats`: n_bytes, n_removed, n_spans (removed runs) and kept (the bytes left).
+def _word_codes(column: pa.Array) -> pa.Array:
+    """Each text as the hashes of its words, `CODE_BYTES` each."""
+    codes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, _, data, ends in slices(column):
+        starts, stops = word_bounds(data, ends)
+        codes.append(SubstringHashes(data).of(starts, stops))
+        counts.append(np.diff(np.searchsorted(starts, ends)))
+    offsets = (np.cumsum(np.concatenate(counts)) * CODE_BYTES).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(codes))])
 
-    Texts are judged as they came in, as UTF-8 bytes, so every copy of a passage goes. Null texts count as empty, and
-    texts under `size` bytes lose nothing. Repeated rows are copies of each other. All other columns pass
-    through; one named `repeats` is replaced.
+
+def _cut_words(words: int):
+    def cut(texts: pa.Array, stretches: pa.Array, copied: pa.Array) -> pa.Array:
+        """Each text without its repeated words and the space after them. Stretches count bytes of the words' codes."""
+        out = []
+        for text, spans, whole in zip(texts.to_pylist(), stretches.to_pylist(), copied.to_pylist(), strict=True):
+            if spans or whole:
+                data = text.encode()
+                starts, _ = word_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                gone = np.full(len(starts), bool(whole) and len(starts) >= words)
+                for s in spans or ():
+                    gone[s["start"] // CODE_BYTES : (s["start"] + s["windows"] - 1) // CODE_BYTES + words] = True
+                if gone.any():
+                    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+                    bounds = [0, *np.append(starts, len(data))[edges].tolist(), len(data)]
+                    text = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)).decode()
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    return cut
+
+
+def _find_repeats(texts: DataFrame, size: int, step: int = 1) -> DataFrame:
+    """Where `texts` (text_key, data) hold repeated windows: __key and __found, with stretches of windows or copied for whole texts.
+
+    Only windows that start at multiples of `step` count.
     """
-    spark = docs.sparkSession
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(F.unhex(F.md5(data)).alias("text_key"), data.alias("data")).filter(F.length("data") >= size)
-    with Scratch(spark) as scratch:
-        find = F.arrow_udf(_segments(size), SEGMENTS)
+    with Scratch(texts.sparkSession) as scratch:
+        find = F.arrow_udf(_segments(size, step), SEGMENTS)
         place = F.xxhash64("text_key", "start")
         segments = scratch.keep(texts.select("text_key", F.explode(find("data")).alias("s")).select("text_key", "s.*"))
         kinds = segments.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -201,7 +237,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             .drop("kinds")
         )
         sorted_pieces = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-        found = scratch.keep(sorted_pieces.mapInArrow(_match_segments(size), "text_key binary, start int, windows int, anchor bigint, window bigint"))
+        found = scratch.keep(sorted_pieces.mapInArrow(_match_segments(size, step), "text_key binary, start int, windows int, anchor bigint, window bigint"))
         windows = found.filter("window is not null")
         across = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(repeated)
 
@@ -215,20 +251,38 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         stretches = stretches.join(copies, "text_key", "left_anti").groupBy("text_key").agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
         decided = cut_lineage(stretches.withColumn("copied", F.lit(False)).unionByName(copies, allowMissingColumns=True))
 
-    decided = decided.select(F.col("text_key").alias("__key"), F.struct("stretches", "copied").alias("__found"))
+    return decided.select(F.col("text_key").alias("__key"), F.struct("stretches", "copied").alias("__found"))
+
+
+def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
+    """`docs` with a struct column `repeats`: n_bytes, n_removed, n_spans (removed runs) and kept (the bytes left).
+
+    Texts are judged as they came in, as UTF-8 bytes, so every copy of a passage goes. Null texts count as empty, and
+    texts under `size` bytes lose nothing. Repeated rows are copies of each other. All other columns pass
+    through; one named `repeats` is replaced.
+    """
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select(F.unhex(F.md5(data)).alias("text_key"), data.alias("data")).filter(F.length("data") >= size)
+    decided = _find_repeats(texts, size)
     remove = F.arrow_udf(_cut(size), "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
     joined = docs.drop("repeats").withColumn("__row", F.struct(*[F.col(c) for c in docs.columns if c != "repeats"])).select("__row", data.alias("__data")).join(decided, F.unhex(F.md5("__data")) == F.col("__key"), "left")
     return joined.select("__row", remove("__data", "__found.stretches", "__found.copied").alias("repeats")).select("__row.*", "repeats")
 
 
-def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
-    """`docs` with repeated passages cut out of `text`, and `n_chars`, where there is such a column, counted anew.
+def without_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """`docs` with repeated passages of `words` words or more cut out of `text`, and `n_chars`, where there is such a column, counted anew.
 
-    A cut may fall inside a character that differs in its last bytes only; what is left of such a character goes too.
+    Every word goes that is covered by a run of `words` words that also starts at another place, in the same text or another.
+    Words are what white space separates, compared as they are written; each Chinese or Japanese character is a word.
     """
-    found = remove_repeats(docs, size)
-    whole = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("�"), F.lit(""))
-    found = found.withColumn("text", F.when(F.col("repeats.n_removed") > 0, whole).otherwise(F.col("text")))
+    codes = F.arrow_udf(_word_codes, "binary")("text")
+    texts = docs.filter(F.length("text") >= words).select(codes.alias("data")).select(F.unhex(F.md5("data")).alias("text_key"), "data")
+    decided = _find_repeats(texts, words * CODE_BYTES, CODE_BYTES)
+    rows = docs.select(F.struct(*docs.columns).alias("__row"), F.unhex(F.md5(codes)).alias("__code_key"))
+    joined = rows.join(decided, F.col("__code_key") == F.col("__key"), "left")
+    remove = F.arrow_udf(_cut_words(words), "string")
+    found = joined.select("__row", remove("__row.text", "__found.stretches", "__found.copied").alias("__text"))
+    found = found.select("__row.*", "__text").withColumn("text", F.col("__text"))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)

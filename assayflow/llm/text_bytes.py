@@ -24,6 +24,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -59,6 +60,22 @@ class SubstringHashes:
         return mix((self.sums[size : size + count] - self.sums[:count]) * self.back[:count])
 
 
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of texts side by side, `ends` being the texts' bounds.
+
+    White space separates words. A Chinese or Japanese character starts a word of its own.
+    """
+    space = SPACES[data]
+    begins = ~space
+    begins[1:] &= space[:-1]
+    heads = ends[:-1][ends[:-1] < len(data)]
+    begins[heads] = ~space[heads]
+    begins |= (data >= 0xE3) & (data <= 0xE9)  # first bytes of U+3000 to U+9FFF
+    edges = np.append(np.flatnonzero(begins | space), len(data))
+    at = np.flatnonzero(begins[edges[:-1]])
+    return edges[at], edges[at + 1]
+
+
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, offsets of the rows' ends) of runs of rows of about `most` bytes.
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from assayflow.llm import near_duplicates as near
 from assayflow.llm import repeated_passages
 from assayflow.llm.benchmark_overlap import contaminated_documents, without_benchmark
@@ -92,6 +95,32 @@ def test_repeated_bytes_match_brute_force(spark, corpus, monkeypatch, group):
     assert sum(r.repeats.n_removed for r in found) > 0 and len(found) == len(corpus)
 
 
+def test_passages_of_over_50_words_are_cut(spark):
+    rng = random.Random(8)
+    long, short = words(rng, 51), words(rng, 50)
+    rows = [[*words(rng, 60), "<", *passage, ">", *words(rng, 60)] for passage in (long, short) for _ in range(3)]
+    for k in range(3):  # edges that differ, so that the short passage grows by no word
+        rows[k][60], rows[k][112], rows[k + 3][60], rows[k + 3][111] = f"<{k}", f"{k}>", f"<{k}", f"{k}>"
+    docs = spark.createDataFrame([(k, " ".join(row), None) for k, row in enumerate(rows)], SCHEMA)
+    left = {r.doc_id: r.text.split(" ") for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
+    assert left == {k: row[:61] + row[112:] if k < 3 else row for k, row in enumerate(rows)}
+
+
+def test_repeated_words_match_brute_force(spark, corpus):
+    size = 51
+    signs = "".join(chr(0x4E00 + k) for k in range(70))
+    rows = [*corpus, (900, f"one {signs}", "extra"), (901, f"two\n{signs} three", "extra"), (902, "again and " * 60, "extra")]
+    texts = {i: re.findall(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", t or "") for i, t, _ in rows}
+    seen = Counter(tuple(t[at : at + size]) for t in texts.values() for at in range(len(t) - size + 1))
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, SCHEMA), size).collect()
+    for row in found:
+        text = texts[row.doc_id]
+        gone = {w for at in range(len(text) - size + 1) if seen[tuple(text[at : at + size])] > 1 for w in range(at, at + size)}
+        assert re.findall(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", row.text or "") == [w for k, w in enumerate(text) if k not in gone]
+    assert len(found) == len(rows) and {r.doc_id: r.text for r in found}[901] == "two\nthree"
+    assert [r.text for r in found if r.doc_id < 10] == [t for _, t, _ in corpus[:10]]
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     rng = random.Random(9)
     items = [(k, " ".join(words(rng, n))) for k, n in enumerate((6, 12, 30, 80))] + [(8, None), (9, "too short"), (10, "")]
