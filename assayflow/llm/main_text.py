@@ -3,8 +3,8 @@
 A page is cut into blocks at its block-level tags. The first pass decides what is plain: blocks inside menus, headers,
 footers, sidebars, notices, adverts, forms and comments are boilerplate, as are blocks made of links; long blocks with
 many stop words are text. What remains, mostly short blocks, is ambiguous. The second pass gives each of them the label
-of its nearest decided neighbour. Where a page marks its article, blocks inside it count as text unless the rules above
-exclude them, and blocks outside it do not count.
+of its nearest decided neighbour. Where a page marks its article, that is a hint for the second pass: neighbours count on
+the same side of the article's edge only, and without any, a block inside is text and one outside is not.
 """
 
 from __future__ import annotations
@@ -131,39 +131,36 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
 def main_text(html: str | None) -> str:
     """The text of a page's article: its blocks in page order, joined by single spaces; "" if there is none."""
     page = blocks(html or "")
-    marked = any(inside and not out for _, _, out, inside in page)
     labels: list[bool | None] = []
-    for text, linked, out, inside in page:
-        words = WORD.findall(text.lower()) if not marked else ()
-        if out or (marked and not inside) or linked > LINK_SHARE * len(text):
+    for text, linked, out, _ in page:
+        words = WORD.findall(text.lower()) if not out and len(text) >= LONG else ()
+        if out or linked > LINK_SHARE * len(text):
             labels.append(False)
-        elif marked:
-            labels.append(True)
-        elif len(text) >= LONG and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) > 0:
+        elif sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) > 0:
             labels.append(True)
         else:
             labels.append(None)
-    before = _nearest(labels)
-    after = [None if x is None else (x[0], x[1]) for x in reversed(_nearest(labels[::-1]))]
-    kept = []
-    for (text, *_), label, a, b in zip(page, labels, before, after, strict=True):
-        if label is None:
-            near = min((x for x in (a, b) if x), key=lambda x: (x[0], not x[1]), default=(0, True))
-            label = near[1]
-        if label:
-            kept.append(text)
-    return " ".join(kept)
-
-
-def _nearest(labels: list[bool | None]) -> list[tuple[int, bool] | None]:
-    """Distance and label of the last decided block before each block."""
-    out: list[tuple[int, bool] | None] = []
-    last = None
-    for i, label in enumerate(labels):
-        out.append(None if last is None else (i - last, bool(labels[last])))
-        if label is not None:
-            last = i
-    return out
+    # What an article excludes, such as an aside, says nothing about the blocks around it.
+    article = [i for i, (_, _, out, inside) in enumerate(page) if inside and not out]
+    _follow_neighbours(labels, article, True)
+    _follow_neighbours(labels, [i for i, x in enumerate(page) if not x[3]], not article)
+    return " ".join(text for (text, *_), label in zip(page, labels, strict=True) if label)
+
+
+def _follow_neighbours(labels: list[bool | None], places: list[int], alone: bool) -> None:
+    """Label the undecided blocks at `places` as the nearest decided one there, text if two are as near, or `alone` if there is none."""
+    nearest: dict[int, tuple[int, bool]] = {}
+    for order in (places, places[::-1]):
+        last = None
+        for i in order:
+            if labels[i] is not None:
+                last = i
+            elif last is not None:
+                found = (abs(i - last), not labels[last])
+                nearest[i] = min(nearest.get(i, found), found)
+    for i in places:
+        if labels[i] is None:
+            labels[i] = not nearest[i][1] if i in nearest else alone
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

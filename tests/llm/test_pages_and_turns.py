@@ -23,6 +23,8 @@ STORY = "This is the story of a house by the river, and it is told in one long b
         (f"<main><p>Caf&eacute;&nbsp;&amp; b<b>a</b>r<br>open</p><script>'<p>no</p>'</script><form>{STORY}</form></main>", "Café & bar open"),
         (f"<article>{STORY}<aside>See also</aside><section class='comment-list'><p>Nice!</p></section></article>", STORY),
         ("<article><p>un\"closed <b attr='x>y'>bold</article>", 'un"closed bold'),
+        (f"<h2>Site</h2><article><p>A teaser.</article><nav>Menu</nav><div>{STORY}</div><p>The end.</p>", f"A teaser. {STORY} The end."),
+        (f"<p>Site</p><article><h1>Title</h1><p>Short.<p>{STORY}<aside>Ad</aside><p>End.<p>More:<p><a href='/'>Next story</a></article>", f"Title Short. {STORY} End."),
     ],
 )
 def test_main_text(html, text):
