@@ -97,11 +97,15 @@ class Scratch:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write a frame once and return a frame that reads the written table."""
-        folder = os.path.join(self.folder, f"t{self._tables}")
-        self._tables += 1
+        folder = self.place()
         df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def place(self) -> str:
+        """A new folder for files of another kind; it is deleted with the tables."""
+        self._tables += 1
+        return os.path.join(self.folder, f"t{self._tables}")
+
     def __enter__(self) -> Scratch:
         return self
 
