@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.llm import benchmark_overlap, licence_scan, main_text, mixing, near_duplicates as near, quality, repeated_passages, url_filter
+from assayflow.llm import benchmark_overlap, importance, licence_scan, main_text, mixing, near_duplicates as near, quality, repeated_passages, url_filter, web_archive
 from assayflow.llm import perspectives as dialogue
+from assayflow.session import Scratch, cut_lineage
 from assayflow.sources.tables import read_table
 
 # Shares of the training mix by language.
@@ -75,3 +76,17 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = text_table(spark, folder, "documents")
     mixed = mixing.mix_to_targets(docs, docs.select("text", F.col("lang").alias("label")), LANGUAGE_MIX)
     return mixed.select("doc_id", "source", "lang", "domain_words", "rate")
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that those that read most like the benchmark are the likeliest, with weights and ranks."""
+    return importance.importance_ranks(text_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all web pages, as read back from the archives that they were written to."""
+    with Scratch(spark) as scratch:
+        path = scratch.place()
+        web_archive.write_archives(text_table(spark, folder, "pages"), path)
+        found = web_archive.read_archives(spark, path)
+        return cut_lineage(found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
