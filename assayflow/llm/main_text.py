@@ -10,6 +10,7 @@ the same side of the article's edge only, and without any, a block inside is tex
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -40,8 +41,10 @@ BOILERPLATE_NAMES = re.compile(
     re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.IGNORECASE)
+# Comments, tags and declarations. Quotes hide a ">" only around a value, and a tag that is not closed takes the rest of the page. No part
+# can match in two ways, so a page is read in time proportional to its length.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*?)>|<[!?][^>]*+>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL
 )
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -58,7 +61,7 @@ def _excluded(tag: str, attributes: str, in_article: bool) -> bool:
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role"):
-            if BOILERPLATE_NAMES.search(value):
+            if tag != "header" and BOILERPLATE_NAMES.search(value):  # an article's own header holds its title
                 return True
         elif name == "hidden" or (name == "aria-hidden" and value == "true") or re.search(r"display\s*:\s*none", value, re.IGNORECASE):
             return True
@@ -70,6 +73,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     found: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, whether it is excluded, whether it is an article
+    open_names: Counter[str] = Counter()
     linked = links = excluded = articles = 0
 
     def end_block() -> None:
@@ -101,9 +105,10 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         elif token[1]:
             if tag == "a":
                 links = 0
-            if any(x[0] == tag for x in open_tags):
+            if open_names[tag]:
                 while True:
                     name, out, article = open_tags.pop()
+                    open_names[name] -= 1
                     excluded -= out
                     articles -= article
                     if name == tag:
@@ -117,11 +122,13 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS or (token[3] and tag == "span")):
             if tag == "p" and open_tags and open_tags[-1][0] == "p":  # a paragraph ends where the next begins
                 _, out, _ = open_tags.pop()
+                open_names["p"] -= 1
                 excluded -= out
             out = _excluded(tag, token[3], articles > 0)
             if out and tag not in BLOCK_TAGS:
                 end_block()
             open_tags.append((tag, out, tag in ARTICLE_TAGS))
+            open_names[tag] += 1
             excluded += out
             articles += tag in ARTICLE_TAGS
     end_block()

@@ -56,9 +56,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses when passages of 400 bytes that occur elsewhere are cut out, and a digest of the rest."""
+    """What every document loses when passages of 400 bytes that occur elsewhere are cut out, with the rest and its digest.
+
+    A cut may go through a character; in `text` its remains are replaced by U+FFFD.
+    """
     found = repeated_passages.remove_repeats(text_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+    kept = F.make_valid_utf8(F.col("repeats.kept").cast("string")).alias("text")
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"), kept)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

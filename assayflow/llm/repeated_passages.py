@@ -273,7 +273,8 @@ def without_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """`docs` with repeated passages of `words` words or more cut out of `text`, and `n_chars`, where there is such a column, counted anew.
 
     Every word goes that is covered by a run of `words` words that also starts at another place, in the same text or another.
-    Words are what white space separates, compared as they are written; each Chinese or Japanese character is a word.
+    Words are what white space separates, compared as they are written. Each Chinese or Japanese character is a word, and so are
+    about eight characters of longer text without white space.
     """
     codes = F.arrow_udf(_word_codes, "binary")("text")
     texts = docs.filter(F.length("text") >= words).select(codes.alias("data")).select(F.unhex(F.md5("data")).alias("text_key"), "data")

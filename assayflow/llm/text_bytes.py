@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+LONG_WORD = 64
 FACTOR = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
@@ -63,7 +64,9 @@ class SubstringHashes:
 def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the words of texts side by side, `ends` being the texts' bounds.
 
-    White space separates words. A Chinese or Japanese character starts a word of its own.
+    White space separates words. A Chinese or Japanese character starts a word of its own. What is longer than `LONG_WORD` bytes, such
+    as Thai or encoded data, is cut into pieces of about eight characters. A piece begins where the bytes around a character
+    say so, so the same passage has the same pieces wherever it lies.
     """
     space = SPACES[data]
     begins = ~space
@@ -73,7 +76,16 @@ def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     begins |= (data >= 0xE3) & (data <= 0xE9)  # first bytes of U+3000 to U+9FFF
     edges = np.append(np.flatnonzero(begins | space), len(data))
     at = np.flatnonzero(begins[edges[:-1]])
-    return edges[at], edges[at + 1]
+    starts, stops = edges[at], edges[at + 1]
+    long = stops - starts > LONG_WORD
+    if long.any():
+        inside = np.concatenate([np.arange(a + 2, b - 2) for a, b in zip(starts[long], stops[long], strict=True)])
+        inside = inside[data[inside] & 0xC0 != 0x80]  # first bytes of characters
+        around = mix(sum(data[inside + k].astype(np.uint64) << np.uint64(8 * k + 16) for k in range(-2, 3)))
+        cuts = inside[around % np.uint64(8) == 0]
+        starts = np.sort(np.concatenate([starts, cuts]))
+        stops = np.sort(np.concatenate([stops, cuts]))
+    return starts, stops
 
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
