@@ -17,7 +17,7 @@ LANGUAGE_MIX = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python workers in small batches, so that very long ones fit into memory together."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -34,8 +34,8 @@ WORDS = 51
 CODE_BYTES = 8  # of a word's hash
 GRAM = 64
 PLACE_BITS = 30  # of a minimum's place; the other bits order the runs by hash
-BATCH_BYTES = 1 << 20
-GROUP_SEGMENTS = 2048
+BATCH_BYTES = 1 << 18
+GROUP_SEGMENTS = 512
 SEGMENTS = "array<struct<anchor:bigint,digest:bigint,start:int,windows:int>>"
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 LONG_WORD = 64
 FACTOR = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 INVERSE = pow(FACTOR, -1, 1 << 64)
