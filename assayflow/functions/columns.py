@@ -33,8 +33,10 @@ def strip(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-def utc(text: str) -> Column:
-    """A timestamp literal read as UTC, whatever the session zone: '2021-03-01 00:00:00'."""
+def utc(text: str | Column) -> Column:
+    """A timestamp literal read as UTC, whatever the session zone: '2021-03-01 00:00:00'. Timestamp columns stay as they are."""
+    if isinstance(text, Column):
+        return text
     return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")
 
 

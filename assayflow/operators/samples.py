@@ -25,7 +25,7 @@ def run_order() -> Column:
     return F.struct(*[F.col(c) for c in RUN_ORDER])
 
 
-def stamp_lineage(valid: DataFrame, run_time: str) -> DataFrame:
+def stamp_lineage(valid: DataFrame, run_time: str | Column) -> DataFrame:
     """Sample rows from valid records: key values, typed date, plate and well, source and file lineage, audit times.
 
     `valid` carries the judged record columns plus file_name_date from file classification.
@@ -79,14 +79,14 @@ def assign_source_plates(rows: DataFrame, source_plates: DataFrame, consolidated
     )
 
 
-def new_source_plates(plated: DataFrame, run_time: str) -> DataFrame:
-    """Source-plate rows for plates first seen in this run."""
-    ts = utc(run_time)
+def new_source_plates(plated: DataFrame) -> DataFrame:
+    """Source-plate rows for plates first seen now, registered when their first row was read."""
+    ts = F.col("created_at")
     return (
         plated.filter("is_new_plate")
         .groupBy("plate_barcode")
-        .agg(F.first("plate_uuid").alias("plate_uuid"), F.first("owner_lab_id").alias("lab_id"))
-        .select(F.col("plate_barcode").alias("barcode"), "plate_uuid", "lab_id", ts.alias("created_at"), ts.alias("updated_at"))
+        .agg(F.first("plate_uuid").alias("plate_uuid"), F.first("owner_lab_id").alias("lab_id"), F.min(ts).alias("created_at"))
+        .select(F.col("plate_barcode").alias("barcode"), "plate_uuid", "lab_id", ts, ts.alias("updated_at"))
     )
 
 
@@ -187,7 +187,7 @@ def insert_new_samples(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return j.withColumn("inserted", inserted).withColumn("code", code).drop("__in_store", "__stored_date", "__first")
 
 
-def stored_rows(inserted: DataFrame, run_time: str) -> DataFrame:
+def stored_rows(inserted: DataFrame, run_time: str | Column) -> DataFrame:
     """Inserted report rows in sample-store shape, classified under the current rule and given sample UUIDs."""
     ts = utc(run_time)
     fp = classifier.sample_filtered_positive(rules.CURRENT_RULE_VERSION)

@@ -61,7 +61,8 @@ class ReportFlow:
 
     @cached_property
     def states(self) -> DataFrame:
-        return cut_lineage(file_ops.file_states(self.candidates, self.t.report_lines, self.seen, self.order))
+        states = file_ops.file_states(self.candidates, self.t.report_lines, self.seen, self.order)
+        return cut_lineage(states if "run_at" in states.columns else states.withColumn("run_at", utc(self.run_time)))
 
     @cached_property
     def read_files(self) -> DataFrame:
@@ -77,8 +78,8 @@ class ReportFlow:
     def records(self) -> DataFrame:
         files = self.t.report_files.join(self.read_files.select("file_id"), "file_id", "left_semi")
         judged = validate.validated_records(files, self.t.report_lines, self.t.centres, self.add_lab_id)
-        meta = self.read_files.select("file_id", "is_consolidated", "file_name_date")
-        return judged.join(meta, "file_id", "left")
+        meta = self.read_files.select("file_id", "is_consolidated", "file_name_date", "centre_order", "run_at")
+        return judged.drop("centre_order").join(meta, "file_id", "left")
 
     @cached_property
     def file_issues(self) -> DataFrame:
@@ -97,7 +98,7 @@ class ReportFlow:
     # Store steps ----------------------------------------------------------------------------------------
     @cached_property
     def lineage(self) -> DataFrame:
-        return samples.stamp_lineage(self.records.filter(F.col("status") == "valid"), self.run_time)
+        return samples.stamp_lineage(self.records.filter(F.col("status") == "valid"), F.col("run_at"))
 
     @cached_property
     def plated(self) -> DataFrame:
@@ -121,11 +122,11 @@ class ReportFlow:
 
     @cached_property
     def new_samples(self) -> DataFrame:
-        return samples.stored_rows(self.inserts.filter("inserted"), self.run_time)
+        return samples.stored_rows(self.inserts.filter("inserted"), F.col("created_at"))
 
     @cached_property
     def new_plates(self) -> DataFrame:
-        return samples.new_source_plates(self.plated, self.run_time)
+        return samples.new_source_plates(self.plated)
 
     # Issues and audit -----------------------------------------------------------------------------------
     @cached_property
@@ -178,12 +179,17 @@ class ReportFlow:
     def rows_inserted(self) -> DataFrame:
         return self.inserts.filter("inserted").groupBy("file_id").agg(F.count("*").alias("rows_inserted"))
 
+    @cached_property
+    def handled(self) -> DataFrame:
+        """Files that were read or refused; later runs skip their content."""
+        return self.states.filter(F.col("state").isin("new", "refused"))
+
     @cached_property
     def outcomes(self) -> DataFrame:
-        """Per read file: 'errors' if any issue is ERROR or CRITICAL, else 'successes'."""
+        """Per handled file: 'errors' if any issue is ERROR or CRITICAL, else 'successes'."""
         failing = [c for c, s in rules.SEVERITY.items() if s in rules.FAILING_SEVERITIES]
         bad = self.issues.filter(F.col("code").isin(failing)).select("file_id").distinct().withColumn("__bad", F.lit(True))
-        return self.read_files.select("file_id").join(bad, "file_id", "left").select(
+        return self.handled.select("file_id").join(bad, "file_id", "left").select(
             "file_id", F.when(F.col("__bad").isNotNull(), F.lit("errors")).otherwise(F.lit("successes")).alias("outcome")
         )
 
@@ -195,13 +201,13 @@ class ReportFlow:
             "file_id",
             "state",
             F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("long").alias("rows_inserted"),
-            "outcome",
+            F.when(F.col("state") == "new", F.col("outcome")).alias("outcome"),
         )
 
     @cached_property
     def import_log(self) -> DataFrame:
         """One import record per file read or refused: inserts and the issue codes as text in text order."""
-        handled = self.states.filter(F.col("state").isin("new", "refused")).select("file_id", "centre_name", "file_name")
+        handled = self.handled.select("file_id", "centre_name", "file_name", "run_at")
         codes = self.summary.groupBy("file_id").agg(F.array_sort(F.collect_set(F.col("code").cast("string"))).alias("codes"))
         j = handled.join(self.rows_inserted, "file_id", "left").join(codes, "file_id", "left")
         return j.select(
@@ -210,14 +216,14 @@ class ReportFlow:
             F.col("file_name").alias("input_name"),
             F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("long").alias("number_of_records"),
             F.coalesce(F.col("codes"), F.array().cast("array<string>")).alias("codes"),
-            utc(self.run_time).alias("date"),
+            F.col("run_at").alias("date"),
         )
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """File ledger rows: checksum, outcome and archive name per read file."""
-        stamp = F.date_format(utc(self.run_time), "yyMMdd_HHmm")
-        j = self.read_files.select("file_id", "centre_name", "file_name", "md5").join(self.outcomes, "file_id", "left")
+        """File ledger rows: checksum, outcome and archive name per file read or refused."""
+        stamp = F.date_format("run_at", "yyMMdd_HHmm")
+        j = self.handled.select("file_id", "centre_name", "file_name", "md5", "run_at").join(self.outcomes, "file_id", "left")
         return j.select(
             "centre_name",
             "md5",
@@ -225,7 +231,7 @@ class ReportFlow:
             "file_name",
             "outcome",
             F.concat_ws("_", stamp, F.col("file_name"), F.col("md5")).alias("archive_name"),
-            utc(self.run_time).alias("processed_at"),
+            F.col("run_at").alias("processed_at"),
         )
 
     # Next table states ----------------------------------------------------------------------------------

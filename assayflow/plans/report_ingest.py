@@ -13,12 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayflow.functions import rules
 from assayflow.functions.columns import utc
 from assayflow.operators import files as file_ops
 from assayflow.operators import samples, validate
 from assayflow.plans.report_flow import ReportFlow
+from assayflow.plans.report_runs import CentreRuns, DailyRuns
 from assayflow.session import checkpoint_dir
-from assayflow.sources.tables import Tables
+from assayflow.sources.tables import Tables, append_table
 
 RUN_TIME = "2021-03-01 00:00:00"
 
@@ -67,14 +69,28 @@ def summarise_issues(spark: SparkSession, folder: str) -> DataFrame:
     return scheduled_run(spark, folder).summary
 
 
-def import_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One import record per file read or refused, with rows inserted by the scheduled run and its issue codes."""
+def daily_report_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What a scheduled run at every midnight found and did, per run and centre, over the whole history of the drop folders.
+
+    The stores, the quarantine, the import records and the ledger as the last run leaves them are written first.
+    """
+    out = os.path.join(checkpoint_dir(spark), "daily-runs", uuid.uuid4().hex)
+    return spark.read.parquet(DailyRuns(Tables(spark, folder), RUN_TIME).write(out)["run_results"])
+
+
+def _all_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """Import records of the scheduled run and of a run of its own for every other centre, with each file's checksum."""
     triage = triage_run(spark, folder, with_store_steps=False)
-    run = scheduled_run(spark, folder)
-    handled = triage.states.filter(F.col("state").isin("new", "refused")).select("file_id", "centre_name", "file_name")
-    log = run.import_log.select("file_id", "number_of_records", "codes")
-    j = handled.join(log, "file_id", "left")
-    return j.select(
+    log = CentreRuns(Tables(spark, folder), RUN_TIME).import_log.select("file_id", "number_of_records", "codes")
+    return triage.handled.select("file_id", "centre_name", "file_name", "md5").join(log, "file_id", "left")
+
+
+def import_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One import record per file read or refused: rows inserted and issue codes, from the scheduled run or its centre's own.
+
+    The records are appended to the imports table beside the job's intermediate tables.
+    """
+    records = _all_imports(spark, folder).select(
         "file_id",
         "centre_name",
         F.col("file_name").alias("input_name"),
@@ -82,11 +98,23 @@ def import_log(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("codes"), F.array().cast("array<string>")).alias("codes"),
         utc(RUN_TIME).alias("date"),
     )
+    return append_table(records, os.path.join(checkpoint_dir(spark), "imports", uuid.uuid4().hex))
 
 
 def record_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger row per newly read file: outcome, checksum and archive name."""
-    return triage_run(spark, folder, with_store_steps=False).ledger
+    """Ledger row per file read or refused: outcome, checksum and archive name, appended to a ledger partitioned by outcome."""
+    failing = F.array(*[F.lit(str(c)) for c, s in rules.SEVERITY.items() if s in rules.FAILING_SEVERITIES])
+    failed = F.coalesce(F.arrays_overlap("codes", failing), F.lit(False))
+    ledger = _all_imports(spark, folder).select(
+        "centre_name",
+        "md5",
+        "file_id",
+        "file_name",
+        F.when(failed, F.lit("errors")).otherwise(F.lit("successes")).alias("outcome"),
+        F.concat_ws("_", F.date_format(utc(RUN_TIME), "yyMMdd_HHmm"), "file_name", "md5").alias("archive_name"),
+        utc(RUN_TIME).alias("processed_at"),
+    )
+    return append_table(ledger, os.path.join(checkpoint_dir(spark), "ledger", uuid.uuid4().hex), partition_by=["outcome"])
 
 
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assayflow.functions.digests import digest_groups
+
 BLOCK = 8192
 
 # One row per report file found in a centre's drop folder.
@@ -114,18 +116,12 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
     """MD5 (lower-case hex) of each file's content: its lines joined by newline in line order, empty for no lines.
 
-    The whole content of a file is gathered for hashing; MD5 cannot be combined from parts, so this is the one
-    per-file step. Files are hashed in parallel.
+    MD5 cannot be combined from parts, so each file's lines pass through one task, in order and in constant memory.
     """
-    per_file = (
-        lines.join(files.select("file_id"), "file_id", "left_semi")
-        .dropDuplicates(["file_id", "line_no"])
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("__lines"))
-        .select("file_id", F.md5(F.array_join(F.transform("__lines", lambda s: s["text"]), "\n")).alias("md5"))
-    )
-    return files.select("file_id").join(per_file, "file_id", "left").select(
-        "file_id", F.coalesce(F.col("md5"), F.md5(F.lit(""))).alias("md5")
+    wanted = lines.join(files.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
+    sums = digest_groups(wanted, "file_id", ["line_no"], "text", "md5", "\n")
+    return files.select("file_id").join(sums, "file_id", "left").select(
+        "file_id", F.coalesce(F.col("digest"), F.md5(F.lit(""))).alias("md5")
     )
 
 

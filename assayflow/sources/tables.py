@@ -62,6 +62,12 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Append rows to the table at `path` and return the table."""
+    write_snapshot(df, path, partition_by, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
