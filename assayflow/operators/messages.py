@@ -341,11 +341,16 @@ def admitted_plates(admitted: DataFrame, source_plates: DataFrame) -> tuple[Data
     return uuids, new
 
 
+def message_sample_id() -> Column:
+    """The store id of a message's sample."""
+    return object_id_from(F.col("message_uuid"), F.col("sample_index"), *[F.col(c) for c in SAMPLE_KEY], salt="message-sample")
+
+
 def store_rows(admitted: DataFrame, plate_uuids: DataFrame, columns: list[str]) -> DataFrame:
     """Admitted message samples in sample-store shape (created and changed at their message's time)."""
     j = admitted.join(plate_uuids, "plate_barcode", "left")
     values = {
-        "sample_id": object_id_from(F.col("message_uuid"), F.col("sample_index"), *[F.col(c) for c in SAMPLE_KEY], salt="message-sample"),
+        "sample_id": message_sample_id(),
         "created_at": F.col("message_time"),
         "updated_at": F.col("message_time"),
     }

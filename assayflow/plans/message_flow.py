@@ -7,6 +7,7 @@ Spark plans just those steps.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from assayflow.functions import rules
 from assayflow.operators import messages as msg
-from assayflow.operators import picks, updates
+from assayflow.operators import picklist, picks, updates
+from assayflow.session import cut_lineage
 from assayflow.sources.messages import parse_messages
-from assayflow.sources.tables import Tables
+from assayflow.sources.tables import Tables, write_snapshot
 
 
 class MessageFlow:
@@ -32,7 +34,7 @@ class MessageFlow:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_messages(self.t.plate_messages)
+        return cut_lineage(parse_messages(self.t.plate_messages))  # every step starts here, so bodies are parsed once
 
     @cached_property
     def creates(self) -> DataFrame:
@@ -121,7 +123,7 @@ class MessageFlow:
             return stored
         created = self.admitted_samples.select(
             "sample_uuid",
-            F.concat(F.lit("m"), F.col("seq").cast("string"), F.lit("-"), F.col("sample_index").cast("string")).alias("sample_id"),
+            msg.message_sample_id().alias("sample_id"),
             F.col("message_time").alias("base_updated_at"),
             "plate_barcode",
             F.col("seq").alias("available_after_seq"),
@@ -155,4 +157,61 @@ class MessageFlow:
         """Every create, update or unparsed delivery: seq, kind, error_free, errors."""
         c = self.create_feedback.select("seq", F.lit("create").alias("kind"), "error_free", "errors")
         u = self.update_feedback.select("seq", F.lit("update").alias("kind"), "error_free", "errors")
-        return c.unionByName(u)
+        return cut_lineage(c.unionByName(u))
+
+    @cached_property
+    def dead_letters(self) -> DataFrame:
+        """Deliveries that were not accepted, as they came."""
+        accepted = self.feedback.filter("error_free").select("seq")
+        return self.t.plate_messages.join(accepted, "seq", "left_anti")
+
+    # Next table states ----------------------------------------------------------------------------------
+    @cached_property
+    def plates(self) -> tuple[DataFrame, DataFrame]:
+        """UUIDs of the accepted creates' plates, and the plates registered for them."""
+        return msg.admitted_plates(self.admitted_messages, self.t.source_plates)
+
+    @cached_property
+    def new_samples(self) -> DataFrame:
+        return cut_lineage(msg.store_rows(self.admitted_samples, self.plates[0], self.t.stored_samples.columns))
+
+    @cached_property
+    def next_samples(self) -> DataFrame:
+        """The stored and the created samples, with the flags that accepted updates set."""
+        return updates.apply_flags(self.t.stored_samples.unionByName(self.new_samples), updates.updated_flags(self.update_decisions))
+
+    @cached_property
+    def next_source_plates(self) -> DataFrame:
+        return self.t.source_plates.unionByName(self.plates[1])
+
+    @cached_property
+    def pick_list(self) -> tuple[DataFrame, DataFrame]:
+        """Next pick wells and pick plates: positives of accepted creates, then the samples whose wells updates refresh."""
+        registered = picklist.register_pick_plates(self.t.pick_plates, self.new_samples, self.t.centres)
+        wells, _, plates = picklist.upsert_pick_wells(self.t.pick_wells, registered, self.new_samples)
+        changed = self.update_decisions.filter("accepted and well_update").select("sample_id").distinct()
+        refreshed = self.next_samples.join(changed, "sample_id", "left_semi")
+        wells, _, plates = picklist.upsert_pick_wells(wells, plates, refreshed, positives_only=False)
+        return wells, plates.drop("outcome")
+
+    def write(self, out: str) -> dict[str, str]:
+        """Write the next state of every store, the import records, the feedback and the dead letters under `out`; returns name -> path."""
+        wells, plates = self.pick_list
+        outputs = {
+            "stored_samples": self.next_samples,
+            "source_plates": self.next_source_plates,
+            "pick_plates": plates,
+            "pick_wells": wells,
+            "imports": msg.message_import_log(self.creates, self.admission, self.create_feedback, None),
+            "feedback": self.feedback,
+            "dead_letters": self.dead_letters,
+        }
+        for name, df in outputs.items():
+            write_snapshot(df, os.path.join(out, name))
+        return {name: os.path.join(out, name) for name in outputs}
+
+    def after(self, written: dict[str, str], messages: DataFrame) -> MessageFlow:
+        """The flow of further `messages` over the stores that `write` left."""
+        stores = ("stored_samples", "source_plates", "pick_plates", "pick_wells")
+        read = {name: self.t.spark.read.parquet(written[name]) for name in stores}
+        return MessageFlow(self.t.replace(plate_messages=messages, **read), self.with_creates)

@@ -5,6 +5,9 @@ Each function takes a Spark session and the folder holding the table snapshots.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,17 @@ from assayflow.functions import rules
 from assayflow.functions.ordinals import running_max_before
 from assayflow.operators.messages import message_import_log as build_import_log
 from assayflow.plans.message_flow import MessageFlow
+from assayflow.session import checkpoint_dir
 from assayflow.sources import messages as msg_source
-from assayflow.sources.tables import Tables
+from assayflow.sources.tables import Tables, append_table
 
 RUN_TIME = "2021-03-01 00:00:00"
 
 
+def _out(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_dir(spark), "messages", uuid.uuid4().hex)
+
+
 def _flow(spark: SparkSession, folder: str, with_creates: bool = False) -> MessageFlow:
     return MessageFlow(Tables(spark, folder), with_creates=with_creates)
 
@@ -107,17 +115,32 @@ def update_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole feed in one batch, creates and updates interleaved by seq: feedback per delivery."""
-    return _flow(spark, folder, with_creates=True).feedback
+    """The whole feed in one batch, creates and updates interleaved by seq: feedback per delivery.
+
+    The next state of every store, the import records and the dead letters are written beside the job's intermediate tables first.
+    """
+    return spark.read.parquet(_flow(spark, folder, with_creates=True).write(_out(spark))["feedback"])
 
 
 def route_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted or dead-letter route for every delivery."""
+    """Accepted or dead-letter route for every delivery; the dead letters are written to a table of their own."""
     f = _flow(spark, folder, with_creates=True)
-    fb = f.feedback.select("seq", "error_free")
-    j = f.parsed.select("seq", "kind").join(fb, "seq", "left")
-    dead = (F.col("kind").isin("unparsed", "other")) | ~F.coalesce(F.col("error_free"), F.lit(False))
-    return j.select("seq", F.when(dead, F.lit("dead_letter")).otherwise(F.lit("accepted")).alias("route"))
+    dead = append_table(f.dead_letters, _out(spark)).select("seq", F.lit("dead_letter").alias("__route"))
+    route = F.coalesce("__route", F.lit("accepted")).alias("route")
+    return f.t.plate_messages.select("seq").join(dead, "seq", "left").select("seq", route)
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each create and update that the feed left as a dead letter, sent once more after the feed, with its errors then and now.
+
+    Messages that only came too early recover, and change the stores; the others stay dead letters. Both passes write their stores.
+    """
+    first = _flow(spark, folder, with_creates=True)
+    written = first.write(_out(spark))
+    dead = spark.read.parquet(written["dead_letters"]).filter(F.col("subject").isin(rules.CREATE_SUBJECT, rules.UPDATE_SUBJECT))
+    again = spark.read.parquet(first.after(written, dead).write(_out(spark))["feedback"])
+    errors = spark.read.parquet(written["feedback"]).select("seq", F.col("errors").alias("first_errors"))
+    return again.join(errors, "seq").select("seq", "kind", "first_errors", "errors", F.col("error_free").alias("recovered"))
 
 
 def feedback_error_summary(spark: SparkSession, folder: str) -> DataFrame:
