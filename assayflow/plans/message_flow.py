@@ -93,7 +93,7 @@ class MessageFlow:
 
     @cached_property
     def create_feedback(self) -> DataFrame:
-        return msg.create_feedback(
+        replies = msg.create_feedback(
             self.all_creates,
             self.plate_errors,
             self.sample_errors,
@@ -102,6 +102,7 @@ class MessageFlow:
             self.invalid_samples,
             self.create_samples,
         )
+        return cut_lineage(replies)
 
     @cached_property
     def updates(self) -> DataFrame:
@@ -142,7 +143,7 @@ class MessageFlow:
     @cached_property
     def update_decisions(self) -> DataFrame:
         valid = self.updates.join(self.update_errors.select("seq"), "seq", "left_anti")
-        return updates.apply_updates(valid, self.targets, self.plate_states)
+        return cut_lineage(updates.apply_updates(valid, self.targets, self.plate_states))
 
     @cached_property
     def all_updates(self) -> DataFrame:
@@ -178,7 +179,8 @@ class MessageFlow:
     @cached_property
     def next_samples(self) -> DataFrame:
         """The stored and the created samples, with the flags that accepted updates set."""
-        return updates.apply_flags(self.t.stored_samples.unionByName(self.new_samples), updates.updated_flags(self.update_decisions))
+        flags = updates.updated_flags(self.update_decisions)
+        return cut_lineage(updates.apply_flags(self.t.stored_samples.unionByName(self.new_samples), flags))
 
     @cached_property
     def next_source_plates(self) -> DataFrame:
