@@ -169,8 +169,10 @@ def importance_ranks(
     order = (F.desc("fit"), F.desc("score"), F.asc("doc_id"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with Scratch(docs.sparkSession) as scratch:
-        # A rank over all rows: ranges of the order are numbered one by one and start where the ranges before them end.
-        dealt = weighed.select("doc_id", "n_features", "weight", score.alias("score"), fit.alias("fit")).repartitionByRange(parts, *order)
+        # A rank over all rows: ranges of the order are numbered one by one and start where the ranges before them end. Ranges are
+        # found from a sample of the rows, so these are written first and the texts not read for it again.
+        scored = scratch.keep(weighed.select("doc_id", "n_features", "weight", score.alias("score"), fit.alias("fit")))
+        dealt = scored.repartitionByRange(parts, *order)
         dealt = scratch.keep(dealt.withColumn("part", F.spark_partition_id()))
         sizes = {r.part: (r.rows, r.fit) for r in dealt.groupBy("part").agg(F.count("*").alias("rows"), F.count_if("fit").alias("fit")).collect()}
         drawn = percent * sum(n for _, n in sizes.values()) // 100
