@@ -1,6 +1,6 @@
 """Backfill, reclassification and priority jobs. Each function takes a Spark session and the folder holding the table
-snapshots and returns the rows it reports. Classification, warehouse replay, UUID copies and repairs, relinking and
-priorities also write the next state of every table that they change to a new folder.
+snapshots and returns the rows it reports. All but `unresolved_priorities` also write the next state of every table that they
+change to a new folder, some with details of what they changed.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from assayflow.functions import rules
 from assayflow.functions.columns import minute_stamp, utc
-from assayflow.operators import backfill, picks
+from assayflow.operators import backfill, picklist, picks, warehouse
 from assayflow.operators.backfill import StoreChanges
 from assayflow.plans import store_queries
 from assayflow.plans.store_queries import created_range, pending_positives
-from assayflow.session import checkpoint_dir
+from assayflow.session import checkpoint_dir, cut_lineage
 from assayflow.sources.tables import Tables, write_snapshot
 
 RUN_TIME = "2021-03-01 00:00:00"
@@ -28,20 +28,20 @@ WAREHOUSE_VIEW = [
 ]
 
 
-def write_changes(changes: StoreChanges, report: DataFrame | None, out: str) -> dict[str, str]:
-    """Write the next state of every table in `changes`, then the report if any, under `out`; returns name -> path."""
-    states = {f.name: getattr(changes, f.name) for f in fields(changes)} | {"report": report}
+def write_changes(changes: StoreChanges, report: DataFrame | None, out: str, details: DataFrame | None = None) -> dict[str, str]:
+    """Write the next state of every table in `changes`, then details and report if any, under `out`; returns name -> path."""
+    states = {f.name: getattr(changes, f.name) for f in fields(changes)} | {"details": details, "report": report}
     paths = {name: os.path.join(out, name) for name, state in states.items() if state is not None}
     for name, path in paths.items():
         write_snapshot(states[name], path)
     return paths
 
 
-def _done(spark: SparkSession, changes: StoreChanges, report: DataFrame | None, result: str = "report") -> DataFrame:
+def _done(spark: SparkSession, changes: StoreChanges, report: DataFrame | None, result: str = "report", details: DataFrame | None = None) -> DataFrame:
     """The report, or the table named by `result`, once all of a job's tables are written beside its intermediate tables."""
     out = os.path.join(checkpoint_dir(spark), "backfill", uuid.uuid4().hex)
     schema = (getattr(changes, result) if report is None else report).schema
-    return spark.read.schema(schema).parquet(write_changes(changes, report, out)[result])
+    return spark.read.schema(schema).parquet(write_changes(changes, report, out, details)[result])
 
 
 def _picked(t: Tables) -> DataFrame:
@@ -54,13 +54,19 @@ def reclassify_scope(t: Tables) -> DataFrame:
 
 
 def reclassify_unpicked(spark: SparkSession, folder: str) -> DataFrame:
-    """Classifier columns under the current rule for unpicked positives on pending plates."""
+    """Classifier columns under the current rule for unpicked positives on pending plates.
+
+    The details count the samples in scope and those whose flag or rule version changed.
+    """
     t = Tables(spark, folder)
-    classified = backfill.classify_in_scope(reclassify_scope(t), rules.CURRENT_RULE_VERSION, RUN_TIME)
+    classified = cut_lineage(backfill.classify_in_scope(reclassify_scope(t), rules.CURRENT_RULE_VERSION, RUN_TIME))
+    before = t.stored_samples.select("sample_id", F.struct("filtered_positive", "filtered_positive_version").alias("before"))
+    after = F.struct("filtered_positive", "filtered_positive_version")
+    counts = classified.join(before, "sample_id").agg(F.count("*").alias("in_scope"), F.count_if(~after.eqNullSafe(F.col("before"))).alias("changed"))
     changes = backfill.apply_classification(t.stored_samples, t.warehouse_samples, classified, RUN_TIME)
     changed = changes.samples.join(classified, "sample_id", "left_semi")
     changes.pick_wells = backfill.refresh_wells(t.pick_wells, t.pick_plates, changed)
-    return _done(spark, changes, classified)
+    return _done(spark, changes, classified, details=counts)
 
 
 def legacy_scope(t: Tables, start: str, end: str, force: bool) -> DataFrame:
@@ -107,16 +113,33 @@ def pick_list_backfill_scope(t: Tables, start: str, end: str) -> tuple[DataFrame
 
 
 def backfill_pick_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Per unpicked sample created 201015_0000 to 201115_2359: UUID filled, plate registered, UUIDs after."""
+    """Per unpicked sample created 201015_0000 to 201115_2359: UUID filled, plate registered, UUIDs after.
+
+    The samples then go through the warehouse merge, and their positives to the pick list. A second run over the written
+    tables finds every UUID and plate in place. It leaves out samples whose pick only their new warehouse row makes known.
+    """
     t = Tables(spark, folder)
-    scope, _ = pick_list_backfill_scope(t, "201015_0000", "201115_2359")
-    return scope.select("sample_id", "uuid_filled", "new_plate", "sample_uuid", "plate_uuid")
+    scope, registered = pick_list_backfill_scope(t, "201015_0000", "201115_2359")
+    scope = cut_lineage(scope)
+    batch = cut_lineage(warehouse.flag_current(warehouse.to_warehouse_rows(scope, RUN_TIME)))
+    merged, _ = warehouse.upsert_warehouse(t.warehouse_samples, batch, RUN_TIME)
+    listed = picklist.register_pick_plates(t.pick_plates, scope, t.centres)
+    wells, _, plates = picklist.upsert_pick_wells(t.pick_wells, listed, scope)
+    changes = StoreChanges(
+        samples=backfill.replace_columns(t.stored_samples, scope, "sample_id", ["sample_uuid", "plate_uuid"]),
+        warehouse=merged,
+        source_plates=t.source_plates.unionByName(registered, allowMissingColumns=True),
+        pick_plates=plates.drop("outcome"),
+        pick_wells=wells,
+    )
+    return _done(spark, changes, scope.select("sample_id", "uuid_filled", "new_plate", "sample_uuid", "plate_uuid"))
 
 
 def backfill_uuids(spark: SparkSession, folder: str) -> DataFrame:
     """Per eligible unregistered plate: its lab and how many samples and warehouse rows get new UUIDs.
 
-    Eligible plates are those that pass every check: none of their samples has a UUID, and each has one warehouse row.
+    Eligible plates are those that pass every check: none of their samples has a UUID, and each has one warehouse row. The details
+    give every sample's UUIDs before, in store and warehouse, and after.
     """
     t = Tables(spark, folder)
     plates = backfill.uuid_backfill_candidates(t.stored_samples, t.source_plates, t.warehouse_samples, require_no_plate_uuid=True)
@@ -132,12 +155,15 @@ def backfill_uuids(spark: SparkSession, folder: str) -> DataFrame:
         "plate_barcode", "lab_id", "samples_updated", F.coalesce(F.col("warehouse_rows_updated"), F.lit(0)).cast("long").alias("warehouse_rows_updated")
     )
     columns = ["sample_uuid", "plate_uuid"]
+    values = attached.select("sample_id", "plate_barcode", *columns)
+    for name, table in (("store", t.stored_samples), ("warehouse", t.warehouse_samples)):
+        values = values.join(table.select("sample_id", *[F.col(c).alias(f"{name}_{c}_before") for c in columns]), "sample_id", "left")
     changes = StoreChanges(
         samples=backfill.replace_columns(t.stored_samples, attached, "sample_id", columns),
         warehouse=backfill.replace_columns(t.warehouse_samples, attached, "sample_id", columns),
         source_plates=t.source_plates.unionByName(registered, allowMissingColumns=True),
     )
-    return _done(spark, changes, report)
+    return _done(spark, changes, report, details=values)
 
 
 def copy_uuids_by_plate(spark: SparkSession, folder: str) -> DataFrame:

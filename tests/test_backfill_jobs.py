@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,47 @@ def test_warehouse_uuids_are_copied_to_the_store(spark, legacy_plate, written):
     report = {r.sample_id: r.uuid_updated for r in backfill_queries.copy_uuids_by_plate(spark, folder).collect()}
     assert report == {"s1": True, "s2": None}
     assert _uuids(spark, written["samples"]) == {"s1": ("u1", "p1"), "s2": (None, None), "s3": ("u3", "p2")}
+
+
+def test_pick_list_backfill_writes_every_store_and_settles(spark, sf01, written, tmp_path):
+    # Made up for the test: a third of the samples lose their UUID, and half of the plates their registration.
+    lost = F.when(F.crc32("sample_id") % 3 != 0, F.col("sample_uuid"))
+    given = {name: read_table(spark, sf01, name) for name in ("centres", "lims_samples", "pick_events", "warehouse_samples", "pick_plates", "pick_wells")}
+    given["stored_samples"] = read_table(spark, sf01, "stored_samples").withColumn("sample_uuid", lost)
+    given["source_plates"] = read_table(spark, sf01, "source_plates").filter(F.crc32("barcode") % 2 == 0)
+
+    def run(name, tables):
+        for table, df in tables.items():
+            df.write.parquet(str(tmp_path / name / f"{table}.parquet"))
+        report = backfill_queries.backfill_pick_list(spark, str(tmp_path / name)).collect()
+        return {r.sample_id: r for r in report}, dict(written)
+
+    report, first = run("first", given)
+    before = {r.sample_id: r for r in given["stored_samples"].collect()}
+    after = {r.sample_id: r for r in spark.read.parquet(first["samples"]).collect()}
+    assert set(after) == set(before)
+    assert {r.uuid_filled for r in report.values()} == {r.new_plate for r in report.values()} == {True, False}
+    for i, row in after.items():
+        known = report.get(i, before[i])
+        assert (row.sample_uuid, row.plate_uuid) == (known.sample_uuid, known.plate_uuid)
+        assert i not in report or (row.sample_uuid and row.plate_uuid and report[i].uuid_filled == (before[i].sample_uuid is None))
+    plates = {r.barcode: r.plate_uuid for r in spark.read.parquet(first["source_plates"]).collect()}
+    assert all(plates[after[i].plate_barcode] == r.plate_uuid for i, r in report.items())
+
+    states = {"stored_samples": "samples", "warehouse_samples": "warehouse"} | {n: n for n in ("source_plates", "pick_plates", "pick_wells")}
+    again, second = run("again", given | {name: spark.read.parquet(first[state]) for name, state in states.items()})
+    assert all((r.sample_uuid, r.plate_uuid) == (report[i].sample_uuid, report[i].plate_uuid) for i, r in again.items())
+    # A robot's pick names a warehouse row, so a sample that had none before can turn out to be picked now. No other may leave.
+    events = {str(uuid.UUID(bytes=bytes(r.subject_uuid))) for r in given["pick_events"].filter("subject_uuid is not null").collect()}
+    warehoused = {r.sample_uuid for r in given["warehouse_samples"].collect()}
+    assert again and {report[i].sample_uuid for i in set(report) - set(again)} <= events - warehoused
+    assert not any(r.uuid_filled or r.new_plate for r in again.values())
+    for state in ("samples", "source_plates", "pick_plates", "pick_wells"):
+        assert set(spark.read.parquet(second[state]).collect()) == set(spark.read.parquet(first[state]).collect())
+
+
+def test_reclassification_counts_its_changes(spark, sf001, written):
+    report = {r.sample_id: r for r in backfill_queries.reclassify_unpicked(spark, sf001).collect()}
+    before = {r.sample_id: (r.filtered_positive, r.filtered_positive_version) for r in read_table(spark, sf001, "stored_samples").collect()}
+    changed = sum(before[i] != (r.filtered_positive, r.filtered_positive_version) for i, r in report.items())
+    assert tuple(spark.read.parquet(written["details"]).first()) == (len(report), changed)
