@@ -35,3 +35,8 @@ def uuid_from(*cols: Column, salt: str = "") -> Column:
 def object_id_from(*cols: Column, salt: str = "") -> Column:
     """A 24-hex-character identifier, the shape of sample ids in the store."""
     return F.substring(key_hash(*cols, salt=salt), 1, 24)
+
+
+def uuid_bytes(col: Column) -> Column:
+    """The 16 bytes that a UUID's text stands for; null when it isn't hexadecimal."""
+    return F.try_to_binary(F.regexp_replace(col, "-", ""), F.lit("hex"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayflow.session import Scratch
+
 DEFAULT_BLOCK = 8192
 
 
@@ -64,3 +66,18 @@ def running_max_before(
     work = work.join(offsets, on=[*group_cols, blk], how="left")
     best = F.greatest(F.col("__prior"), F.col("__within"))
     return work.withColumn(out_col, best).drop(blk, "__v", "__within", "__prior")
+
+
+def total_before(df: DataFrame, order: list[Column], value: str, out_col: str, scratch: Scratch) -> DataFrame:
+    """Add `out_col`: the sum of `value` over all rows of the table that come before this one in `order`.
+
+    Rows are dealt by ranges of `order` and written, so that the ranges stay as they are; each range is summed by itself, and the
+    totals of the ranges before it, one row each, are added. `order` must leave no ties.
+    """
+    dealt = scratch.keep(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    earlier = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = dealt.groupBy("__range").agg(F.sum(value).alias("__sum"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("__range", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
+    summed = dealt.withColumn("__within", F.coalesce(F.sum(value).over(earlier), F.lit(0))).join(offsets, "__range")
+    return summed.withColumn(out_col, F.col("__offset") + F.col("__within")).drop("__range", "__within", "__offset")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions import rules
 from assayflow.functions.columns import utc
+from assayflow.functions.ids import uuid_bytes
 
 PICKED_COLUMNS = ["root_sample_id", "plate_barcode", "phenotype", "coordinate", "created", "robot_type"]
 
@@ -39,7 +40,7 @@ def picked_samples(lims_samples: DataFrame, pick_events: DataFrame, warehouse: D
         F.col("sample_uuid").alias("uuid"),
         F.col("plate_barcode").alias("__plate"),
         F.col("coordinate").alias("__coord"),
-        F.try_to_binary(F.regexp_replace("sample_uuid", "-", ""), F.lit("hex")).alias("__bytes"),
+        uuid_bytes(F.col("sample_uuid")).alias("__bytes"),
     )
     wh_picked = wh.join(beckman_events, "__bytes", "left_semi")
     beckman = lims_samples.join(wh_picked, "uuid").select(
