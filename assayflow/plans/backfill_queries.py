@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions import rules
 from assayflow.functions.columns import minute_stamp, utc
-from assayflow.operators import backfill, picklist, picks, warehouse
+from assayflow.operators import backfill, migration, picklist, picks, warehouse
 from assayflow.operators.backfill import StoreChanges
 from assayflow.plans import store_queries
 from assayflow.plans.store_queries import created_range, pending_positives
@@ -235,3 +235,26 @@ def unresolved_priorities(spark: SparkSession, folder: str) -> DataFrame:
         t.priorities, t.stored_samples, t.warehouse_samples, t.pick_plates, t.pick_wells, t.centres, RUN_TIME
     )
     return backfill.unresolved_priorities(out, t.stored_samples)
+
+
+def migrate_legacy_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per legacy sample: the UUIDs found for it, what blocks its migration if anything, and its UUIDs and classification after.
+
+    Samples that nothing blocks go to every store. The details keep the blocked ones whole, with their reason. Migrated plates are
+    registered, which blocks them in a second run.
+    """
+    t = Tables(spark, folder)
+    judged = cut_lineage(migration.judge_legacy(t.legacy_samples, t.legacy_warehouse, t.stored_samples, t.source_plates))
+    migrated = cut_lineage(migration.migrated_samples(t.legacy_samples, judged, RUN_TIME))
+    batch = cut_lineage(warehouse.flag_current(warehouse.to_warehouse_rows(migrated, RUN_TIME)))
+    plates, wells = backfill.export_to_pick_list(t.pick_plates, t.pick_wells, migrated, t.centres)
+    changes = StoreChanges(
+        samples=t.stored_samples.unionByName(migrated),
+        warehouse=warehouse.upsert_warehouse(t.warehouse_samples, batch, RUN_TIME)[0],
+        source_plates=t.source_plates.unionByName(migration.migrated_plates(migrated, RUN_TIME)),
+        pick_plates=plates,
+        pick_wells=wells,
+    )
+    blocked = t.legacy_samples.join(judged.filter("blocked_by is not null").select("sample_id", "blocked_by"), "sample_id")
+    report = judged.join(migrated.select("sample_id", "sample_uuid", "plate_uuid", "filtered_positive"), "sample_id", "left")
+    return _done(spark, changes, report, details=blocked)
