@@ -9,6 +9,8 @@ scaled by the curvature over the documents that are free to move, so few steps s
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,7 @@ CELLS = 1 << 16
 PIECE = 256  # bytes judged together
 STEPS = 25
 TOLERANCE = 1e-6
+MISSED = 0.01  # share of all words by which a domain may miss its target without a warning
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -32,19 +35,27 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 
 def train_domains(rows: DataFrame, domains: list[str], rows_per_domain: int = 2000, pieces_per_domain: int = 4000) -> np.ndarray:
-    """Log-likelihood of each three-byte cell in each domain, from a bounded sample of labelled rows (text, label)."""
+    """Log-likelihood of each three-byte cell in each domain, from a bounded sample of labelled rows (text, label).
+
+    A domain without labelled text has NaN, and no text belongs to it. Where no domain has any, all are alike.
+    """
     pieces = labelled_pieces(rows, domains, PIECE, rows_per_domain, pieces_per_domain)
     counts = np.full((len(domains), CELLS), 0.05)
     for k, domain in enumerate(domains):
         for piece in pieces[domain]:
             if len(piece) > 2:
                 counts[k] += np.bincount(_trigrams(np.frombuffer(piece, np.uint8)), minlength=CELLS)
-    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    taught = counts.max(axis=1) >= 1
+    table = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    if taught.any():
+        table[~taught] = np.nan
+    return table
 
 
 def domain_words(text: Column, table: np.ndarray) -> Column:
     """Expected number of words of each domain in a text; null texts have none."""
     width = len(table)
+    taught = np.flatnonzero(~np.isnan(table[:, 0]))
 
     @F.arrow_udf("array<double>")
     def measure(column: pa.Array) -> pa.Array:
@@ -63,8 +74,8 @@ def domain_words(text: Column, table: np.ndarray) -> Column:
             begins[1:] &= ~word[:-1]
             begins[ends[:-1][ends[:-1] < len(data)]] = word[ends[:-1][ends[:-1] < len(data)]]
             words = np.concatenate([[0], np.cumsum(begins)])
-            score = np.empty((len(starts), width))
-            for k in range(width):
+            score = np.full((len(starts), width), -np.inf)
+            for k in taught:
                 sums = np.concatenate([[0.0], np.cumsum(table[k][cells], dtype=np.float64)])
                 a, b = np.minimum(starts, len(cells)), np.clip(stops - 2, np.minimum(starts, len(cells)), len(cells))
                 score[:, k] = sums[b] - sums[a]
@@ -86,18 +97,20 @@ def _rate(words: Column, steps: list[np.ndarray], floor: float) -> Column:
     return rate
 
 
-def fit_rates(words: DataFrame, weights: list[float], floor: float = 0.0) -> list[np.ndarray]:
-    """The steps that take the rates of `words` (an array column `words`) from 1 to the solution.
+def fit_rates(words: DataFrame, targets: dict[str, float], floor: float = 0.0) -> list[np.ndarray]:
+    """The steps that take the rates of `words` (an array column `domain_words`) from 1 to the solution.
 
     Targets are the weights times the total number of words, or, with a floor of 1, times the smallest total at which no domain
-    need shrink.
+    need shrink. A domain without any words can't reach its target; the others still reach theirs. Each missed target is
+    told in a warning.
     """
+    weights = list(targets.values())
     k = len(weights)
     share = np.array(weights, float) / sum(weights)
     steps: list[np.ndarray] = []
     goal = None
     for _ in range(STEPS):
-        rated = words.select("words", _rate(F.col("words"), steps, floor).alias("rate"))
+        rated = words.select(F.col("domain_words").alias("words"), _rate(F.col("domain_words"), steps, floor).alias("rate"))
         total = F.greatest(F.aggregate("words", F.lit(0.0), lambda s, x: s + x), F.lit(1.0))
         free = F.when(F.col("rate") > floor, 1.0).otherwise(0.0) if steps else F.lit(1.0)
         sums = [F.sum(F.col("words")[i] * F.col("rate")) for i in range(k)]
@@ -106,25 +119,38 @@ def fit_rates(words: DataFrame, weights: list[float], floor: float = 0.0) -> lis
         now, bend = row[:k], row[k:].reshape(k, k)
         if goal is None:
             goal = share * (max(n / s for n, s in zip(now, share, strict=True) if s > 0) if floor >= 1 else now.sum())
+            held = now > 0
         off = now - goal
-        if np.abs(off).max() <= TOLERANCE * max(1.0, goal.sum()):
+        if np.abs(off * held).max() <= TOLERANCE * max(1.0, goal.sum()):
             break
-        steps.append(np.linalg.lstsq(bend + np.eye(k) * 1e-9 * max(1.0, np.trace(bend)), off, rcond=None)[0])
+        steps.append(np.linalg.lstsq(bend + np.eye(k) * 1e-9 * max(1.0, np.trace(bend)), off * held, rcond=None)[0])
+    for domain, miss in zip(targets, off, strict=True):
+        if abs(miss) > MISSED * goal.sum():
+            warnings.warn(f"the mix misses the target of {domain} by {miss:+.0f} of {goal.sum():.0f} words", stacklevel=2)
     return steps
 
 
+def measure_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
+    """`docs` (text) with `domain_words`, the expected words of each domain in order. `labelled` (text, label) teaches them."""
+    return docs.withColumn("domain_words", domain_words(F.col("text"), train_domains(labelled, domains)))
+
+
+def with_rates(measured: DataFrame, words: DataFrame, targets: dict[str, float], floor: float = 0.0) -> DataFrame:
+    """`measured` with the column `rate`. `words` is its column `domain_words`, written, since every step reads it."""
+    steps = fit_rates(words, targets, floor)
+    return measured.withColumn("rate", _rate(F.col("domain_words"), steps, floor))
+
+
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor: float = 0.0) -> DataFrame:
     """`docs` (text) with `domain_words`, the expected words of each target domain in order, and `rate`.
 
     A rate of 0.5 means that every other such document is drawn, 2 that each is drawn twice. `labelled` (text, label)
     teaches the domains; labels outside `targets` and null labels are left out. With `floor` 1 nothing is left out of the
     mix: scarce domains are repeated instead. Null and empty texts have no words and keep the rate 1. Repeated rows each
-    count. Columns named domain_words or rate are replaced.
+    count. Columns named domain_words or rate are replaced. A target that can't be reached gives a warning.
+
+    Texts are read once to fit the rates and once more with the result, so that they need not be written in between.
     """
-    domains = list(targets)
-    table = train_domains(labelled, domains)
+    measured = measure_domains(docs, labelled, list(targets))
     with Scratch(docs.sparkSession) as scratch:
-        words = scratch.keep(docs.select(domain_words(F.col("text"), table).alias("words")))
-        steps = fit_rates(words, list(targets.values()), floor)
-    measured = docs.withColumn("domain_words", domain_words(F.col("text"), table))
-    return measured.withColumn("rate", _rate(F.col("domain_words"), steps, floor))
+        return with_rates(measured, scratch.keep(measured.select("domain_words")), targets, floor)

@@ -78,8 +78,9 @@ def licences(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The rate at which to draw each document so that the words of each language meet their share of the mix."""
     docs = text_table(spark, folder, "documents")
-    mixed = mixing.mix_to_targets(docs, docs.select("text", F.col("lang").alias("label")), LANGUAGE_MIX)
-    return mixed.select("doc_id", "source", "lang", "domain_words", "rate")
+    measured = mixing.measure_domains(docs, docs.select("text", F.col("lang").alias("label")), list(LANGUAGE_MIX))
+    measured = cut_lineage(measured.select("doc_id", "source", "lang", "domain_words"))
+    return mixing.with_rates(measured, measured, LANGUAGE_MIX)
 
 
 def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,6 +168,15 @@ def test_mix_meets_its_targets(spark):
     assert mix_to_targets(docs.limit(0), docs, {"a": 0.5, "b": 0.5}).count() == 0
 
 
+def test_mix_tells_of_a_domain_without_text(spark):
+    texts = [("alpha beta " * 50, "a")] * 6 + [("zwölf füße " * 50, "b")] * 2
+    docs = spark.createDataFrame([(*x, "old", -1.0) for x in texts], "text string, label string, domain_words string, rate double")
+    with pytest.warns(UserWarning, match="misses the target of absent by -400 of 800 words"):
+        rows = mix_to_targets(docs, docs, {"a": 0.25, "absent": 0.5, "b": 0.25}).collect()
+    held = [sum(r.rate * r.domain_words[k] for r in rows) for k in range(3)]
+    assert held == pytest.approx([200, 0, 200], rel=1e-3) and len(rows) == 8
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id int, text string")
