@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from assayflow.functions import rules
 from assayflow.functions.ordinals import running_max_before
 from assayflow.operators.messages import message_import_log as build_import_log
+from assayflow.operators.priority_history import flag_periods
 from assayflow.plans.message_flow import MessageFlow
 from assayflow.session import checkpoint_dir
 from assayflow.sources import messages as msg_source
@@ -143,6 +144,12 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return again.join(errors, "seq").select("seq", "kind", "first_errors", "errors", F.col("error_free").alias("recovered"))
 
 
+def priority_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each sample with an accepted update was flagged for sequencing, over the whole feed."""
+    f = _flow(spark, folder, with_creates=True)
+    return flag_periods(f.update_decisions, f.t.stored_samples.unionByName(f.new_samples))
+
+
 def feedback_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Message errors per kind, centre and code: entries and distinct messages."""
     f = _flow(spark, folder, with_creates=True)
