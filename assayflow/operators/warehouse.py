@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.columns import strip, utc
 from assayflow.functions.wells import unpad_well
+from assayflow.session import cut_lineage
 
 CHANNEL_TEXT = [f"ch{n}_{w}" for n in (1, 2, 3, 4) for w in ("target", "result")]
 CQ = [f"ch{n}_cq" for n in (1, 2, 3, 4)]
@@ -68,6 +69,8 @@ OVERWRITTEN = [
 ]
 KEPT = [c for c in WAREHOUSE_COLUMNS if c not in OVERWRITTEN and c != "id"]
 BATCH_ORDER = ["created_at", "sample_id"]
+# Columns that no two warehouse rows may share a value of, apart from the key.
+UNIQUE_IDS = ["sample_id", "consortium_id", "sample_uuid"]
 
 
 def to_warehouse_rows(samples: DataFrame, run_time: str, copy_dates: bool = True) -> DataFrame:
@@ -126,24 +129,68 @@ def _same_key(other_prefix: str) -> Column:
     return cond
 
 
+def _clashes_within(collapsed: DataFrame, stored: DataFrame, conflicts: DataFrame) -> DataFrame | None:
+    """Batch keys that want an id which an earlier key of the same batch took, as conflict rows; None when no id is wanted twice.
+
+    Only keys that share an id with another are looked at. They are decided in rounds: a key is applied once no undecided earlier key
+    could take one of its ids, and refused once an earlier one has. Refused keys, those with `conflicts` included, take nothing. A key
+    that has a stored row takes its UUID only, because the other two ids of that row stay. Ids are compared by their earliest taker,
+    never by pairs of keys.
+    """
+    wanted = collapsed.select(
+        *KEY_COLS,
+        F.struct("__order", *KEY_COLS).alias("__turn"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("clash_on"), F.col(c).alias("value")) for c in UNIQUE_IDS])).alias("__id"),
+    ).select(*KEY_COLS, "__turn", "__id.*")
+    shared = wanted.filter("value is not null").groupBy("clash_on", "value").agg(F.count("*").alias("__n")).filter("__n > 1")
+    contested = cut_lineage(wanted.join(shared.drop("__n"), ["clash_on", "value"]))
+    if contested.isEmpty():
+        return None
+    known = stored.select(*KEY_COLS).distinct().withColumn("__known", F.lit(True))
+    refused = conflicts.select(*KEY_COLS).distinct().withColumn("__status", F.lit("refused"))
+    takes = F.col("__known").isNull() | (F.col("clash_on") == "sample_uuid")
+    state = contested.join(known, KEY_COLS, "left").join(refused, KEY_COLS, "left").select(
+        *contested.columns, takes.alias("__takes"), F.coalesce("__status", F.lit("undecided")).alias("__status")
+    )
+    state = cut_lineage(state)
+
+    def taker(status: str, name: str) -> Column:
+        return F.min(F.when(F.col("__takes") & (F.col("__status") == status), F.col("__turn"))).alias(name)
+
+    def with_takers(claims: DataFrame) -> DataFrame:
+        takers = claims.filter("__status != 'refused'").groupBy("clash_on", "value").agg(taker("applied", "__taken"), taker("undecided", "__may_take"))
+        return claims.join(takers, ["clash_on", "value"], "left")
+
+    lost = F.coalesce(F.col("__taken") < F.col("__turn"), F.lit(False))
+    waits = F.coalesce(F.col("__may_take") < F.col("__turn"), F.lit(False))
+    while not state.filter("__status = 'undecided'").isEmpty():
+        decided = with_takers(state).filter("__status = 'undecided'").groupBy("__turn").agg(
+            F.when(F.bool_or(lost), F.lit("refused")).when(F.bool_or(waits), F.lit("undecided")).otherwise(F.lit("applied")).alias("__new")
+        )
+        state = state.join(decided, "__turn", "left").withColumn("__status", F.coalesce("__new", "__status")).drop("__new")
+        state = cut_lineage(state)
+    return with_takers(state).filter(F.col("__status") == "refused").filter(lost).select(*KEY_COLS, "clash_on", "value")
+
+
 def upsert_warehouse(warehouse: DataFrame, batch: DataFrame, run_time: str) -> tuple[DataFrame, DataFrame]:
     """Merge a flagged batch (warehouse-shaped rows with `is_current`) into the warehouse.
 
     Returns (next warehouse, conflicts). Rows whose RNA id is in the batch are retired first; then each batch key
     inserts a row or overwrites the matched row's overwritten columns. Kept columns come from the key's first
     batch row, overwritten ones from its last. A batch key whose sample_id, consortium_id or sample_uuid belongs
-    to another key's stored row is not applied and is reported as a conflict.
+    to another key's row is not applied and is reported as a conflict. That row may be a stored one, whose ids count as they were
+    before the batch, or one that an earlier key of the batch wrote; keys come in the order of their first rows.
     """
     run_ts = utc(run_time)
     order = F.struct(*BATCH_ORDER)
     b = batch.select(*_key(), "*")
     first_vals = [F.min_by(F.col(c), order).alias(c) for c in KEPT]
     last_vals = [F.max_by(F.col(c), order).alias(c) for c in OVERWRITTEN]
-    collapsed = b.groupBy(*KEY_COLS).agg(*first_vals, *last_vals)
+    collapsed = b.groupBy(*KEY_COLS).agg(*first_vals, *last_vals, F.min(order).alias("__order"))
 
     stored = warehouse.select(*_key(), *WAREHOUSE_COLUMNS)
     clashes = []
-    for idcol in ("sample_id", "consortium_id", "sample_uuid"):
+    for idcol in UNIQUE_IDS:
         other = stored.filter(F.col(idcol).isNotNull()).select(
             F.col(idcol).alias("__id"), *[F.col(k).alias("__o" + k) for k in KEY_COLS]
         )
@@ -155,6 +202,9 @@ def upsert_warehouse(warehouse: DataFrame, batch: DataFrame, run_time: str) -> t
         )
         clashes.append(hit)
     conflicts = clashes[0].unionByName(clashes[1]).unionByName(clashes[2])
+    within = _clashes_within(collapsed, stored, conflicts)
+    if within is not None:
+        conflicts = conflicts.unionByName(within).distinct()
     applied = collapsed.join(conflicts.select(*KEY_COLS).distinct(), KEY_COLS, "left_anti")
 
     incoming_rna = batch.filter(F.col("rna_id").isNotNull()).select(F.col("rna_id").alias("__rna")).distinct()
@@ -189,7 +239,7 @@ def touched_rows(warehouse_rows: DataFrame, batch: DataFrame) -> DataFrame:
     parts.append(
         warehouse_rows.select(*_key(), "*").join(keys, KEY_COLS, "left_semi").drop(*KEY_COLS)
     )
-    for idcol in ("sample_id", "consortium_id", "sample_uuid"):
+    for idcol in UNIQUE_IDS:
         ids = batch.filter(F.col(idcol).isNotNull()).select(idcol).distinct()
         parts.append(warehouse_rows.join(ids, idcol, "left_semi"))
     out = parts[0]

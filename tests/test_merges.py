@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,39 @@ def test_conflicting_ids_are_reported_and_not_merged(spark, schemas):
     assert merged.count() == 3
 
 
+def merged_one_by_one(stored: list[dict], batch: list[dict]) -> tuple[dict, set]:
+    """Each key's ids after the merge, and the clashes, taking the keys in turn."""
+    ids = ("sample_id", "consortium_id", "sample_uuid")
+    before = {r["root_sample_id"]: {c: r.get(c) for c in ids} for r in stored}
+    keys: dict[str, dict] = {}
+    for row in sorted(batch, key=lambda r: (r["created_at"], r["sample_id"])):
+        keys.setdefault(row["root_sample_id"], {c: row.get(c) for c in ids})["sample_uuid"] = row.get("sample_uuid")
+    written, clashes = {}, set()
+    for key, wanted in keys.items():
+        others = [held for rows in (before, written) for k, held in rows.items() if k != key]
+        found = {(key.lower(), c, wanted[c]) for c in ids if wanted[c] and any(held.get(c) == wanted[c] for held in others)}
+        clashes |= found
+        if not found:
+            written[key] = {"sample_uuid": wanted["sample_uuid"]} if key in before else wanted
+    return {k: {**before.get(k, {}), **written.get(k, {})} for k in before | written}, clashes
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_clashes_inside_a_batch_are_settled_in_turn(spark, schemas, seed):
+    rng = random.Random(seed)
+    pick = lambda kind, n: rng.choice([None, *[f"{kind}-{k}" for k in range(n)]])
+    stored = [dict(sample(f"old{k}", f"R{k}", f"N{k}", consortium_id=f"C-{k}", sample_uuid=f"u-{k}"), id=k, is_current=True) for k in range(4)]
+    batch = [
+        sample(f"s{k}", f"R{n}", f"N{n}", minutes=rng.randrange(9), consortium_id=pick("C", 30), sample_uuid=pick("u", 20))
+        for k, n in enumerate(rng.randrange(25) for _ in range(40))
+    ]
+    rows = warehouse.flag_current(warehouse.to_warehouse_rows(frame(spark, schemas["stored_samples"], batch), RUN))
+    merged, conflicts = warehouse.upsert_warehouse(frame(spark, schemas["warehouse_samples"], stored), rows, RUN)
+    expected, clashes = merged_one_by_one(stored, batch)
+    assert {r.root_sample_id: {c: r[c] for c in warehouse.UNIQUE_IDS} for r in merged.collect()} == expected
+    assert {(r["__k_root_sample_id"], r.clash_on, r.value) for r in conflicts.collect()} == clashes
+
+
 def test_failed_plates_name_each_reason(spark, schemas):
     samples = frame(spark, schemas["stored_samples"], [
         sample("a1", "RA1", "PA_A01", plate="PA", well="A01", filtered_positive=True),
