@@ -9,6 +9,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -19,7 +20,7 @@ def digest_groups(rows: DataFrame, group: str, order: list[Column | str], text:
     as empty, and a null group is a group like others.
     """
     by = [c for c in order if isinstance(c, str) and c not in (group, text)]
-    sorted_rows = rows.select(group, text, *by).repartition(group).sortWithinPartitions(group, *order)
+    sorted_rows = rows.select(group, F.col(text).cast("binary").alias(text), *by).repartition(group).sortWithinPartitions(group, *order)
     schema = StructType([rows.schema[group], StructField("digest", StringType())])
     between = separator.encode()
 
@@ -28,7 +29,7 @@ def digest_groups(rows: DataFrame, group: str, order: list[Column | str], text:
         for batch in batches:
             keys, texts, done = batch.column(0), batch.column(1), []
             for key, run in groupby(zip(keys.to_pylist(), texts.to_pylist(), strict=True), itemgetter(0)):
-                data = between.join((x or "").encode() for _, x in run)
+                data = between.join(x or b"" for _, x in run)
                 if state is not None and key == current:
                     data = between + data
                 else:

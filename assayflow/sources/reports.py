@@ -95,16 +95,16 @@ def numbered_records(lines: DataFrame) -> DataFrame:
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
-    """One row per file that has lines: header record text, whether it is unreadable, and whether it has data."""
+    """One row per file that has lines: header record text, and whether control characters or bytes that are not UTF-8 make it unreadable."""
     recs = lines.select(
         "file_id",
         "line_no",
         F.regexp_replace("text", "\r$", "").alias("record"),
-        F.col("text").rlike(CONTROL_CHARS).alias("has_control"),
+        (F.col("text").rlike(CONTROL_CHARS) | ~F.is_valid_utf8("text")).alias("unreadable"),
     )
     return recs.groupBy("file_id").agg(
         F.min_by(F.when(F.col("record") != "", F.struct("line_no", "record")), F.when(F.col("record") != "", F.col("line_no"))).alias("__hdr"),
-        F.max(F.col("has_control").cast("int")).cast("boolean").alias("unreadable"),
+        F.max(F.col("unreadable").cast("int")).cast("boolean").alias("unreadable"),
     ).select(
         "file_id",
         F.col("__hdr.record").alias("header_record"),
