@@ -19,20 +19,20 @@ RUN_TIME = "2021-03-01 00:00:00"
 
 def _checked(spark: SparkSession, folder: str, add_lab_id: bool = False) -> DataFrame:
     t = Tables(spark, folder)
-    recs = validate.layout_records(t.report_files, t.report_lines, t.centres, add_lab_id).filter("accepted")
+    recs = validate.layout_records(t.report_files, reports.whole_records(t.report_lines), t.centres, add_lab_id).filter("accepted")
     return validate.judge_records(recs, add_lab_id)
 
 
 def scan_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Data records of all readable report files, each with its own file's header cells."""
     t = Tables(spark, folder)
-    return reports.scan_reports(t.report_files, t.report_lines)
+    return reports.scan_reports(t.report_files, reports.whole_records(t.report_lines))
 
 
 def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned header per file with lines, whether all required columns are present, and which are missing."""
     t = Tables(spark, folder)
-    lay = validate.file_layouts(t.report_files, t.report_lines, t.centres, add_lab_id=False)
+    lay = validate.file_layouts(t.report_files, reports.whole_records(t.report_lines), t.centres, add_lab_id=False)
     return lay.select("file_id", F.col("clean_header").alias("header"), "accepted", "missing")
 
 
@@ -102,7 +102,7 @@ def locate_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return validate.validated_records(t.report_files, t.report_lines, t.centres, add_lab_id=False)
+    return validate.validated_records(t.report_files, reports.whole_records(t.report_lines), t.centres, add_lab_id=False)
 
 
 def validate_rows(spark: SparkSession, folder: str) -> DataFrame:

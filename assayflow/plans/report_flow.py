@@ -18,6 +18,7 @@ from assayflow.functions.columns import utc
 from assayflow.operators import files as file_ops
 from assayflow.operators import picklist, samples, validate, warehouse
 from assayflow.session import cut_lineage
+from assayflow.sources.reports import whole_records
 from assayflow.sources.tables import Tables, write_snapshot
 
 FILE_CODES = [2, 10, 34]
@@ -69,15 +70,19 @@ class ReportFlow:
         return self.states.filter(F.col("state") == "new")
 
     # Reading and judging --------------------------------------------------------------------------------
+    @cached_property
+    def record_lines(self) -> DataFrame:
+        return whole_records(self.t.report_lines.join(self.read_files.select("file_id"), "file_id", "left_semi"))
+
     @cached_property
     def layouts(self) -> DataFrame:
         files = self.t.report_files.join(self.read_files.select("file_id"), "file_id", "left_semi")
-        return validate.file_layouts(files, self.t.report_lines, self.t.centres, self.add_lab_id)
+        return validate.file_layouts(files, self.record_lines, self.t.centres, self.add_lab_id)
 
     @cached_property
     def records(self) -> DataFrame:
         files = self.t.report_files.join(self.read_files.select("file_id"), "file_id", "left_semi")
-        judged = validate.validated_records(files, self.t.report_lines, self.t.centres, self.add_lab_id)
+        judged = validate.validated_records(files, self.record_lines, self.t.centres, self.add_lab_id)
         meta = self.read_files.select("file_id", "is_consolidated", "file_name_date", "centre_order", "run_at")
         return judged.drop("centre_order").join(meta, "file_id", "left")
 

@@ -20,6 +20,7 @@ from assayflow.operators import samples, validate
 from assayflow.plans.report_flow import ReportFlow
 from assayflow.plans.report_runs import CentreRuns, DailyRuns
 from assayflow.session import checkpoint_dir
+from assayflow.sources.reports import whole_records
 from assayflow.sources.tables import Tables, append_table
 
 RUN_TIME = "2021-03-01 00:00:00"
@@ -38,7 +39,7 @@ def triage_run(spark: SparkSession, folder: str, with_store_steps: bool = True)
 def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Sample rows with lineage for every valid record of every report file."""
     t = Tables(spark, folder)
-    valid = validate.validated_records(t.report_files, t.report_lines, t.centres).filter(F.col("status") == "valid")
+    valid = validate.validated_records(t.report_files, whole_records(t.report_lines), t.centres).filter(F.col("status") == "valid")
     names = file_ops.classify_files(t.report_files, t.centres).select("file_id", "file_name_date")
     rows = samples.stamp_lineage(valid.join(names, "file_id", "left"), RUN_TIME)
     return rows.select(

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
 # Settings every job relies on: UTC timestamps, adaptive execution with skew handling.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,8 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Judging report rows is CPU-heavy per byte, so let adaptive execution keep smaller partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Off, since Spark 4.1 can otherwise aggregate a union of shuffled frames without a shuffle and leave groups split.
+    UNION_PARTITIONING: "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -34,6 +34,16 @@ CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
 # One cell after a leading comma: a run of quoted parts ("a""b") or an unquoted run without commas.
 CELL_PATTERN = ',((?:"[^"]*+")++|[^,]*+)'
 
+# What may lie between quotes, and cells that end within a line, each with its comma. Only at a cell's start does a quote open it.
+QUOTED = '(?:[^"]|"")*+'
+CLOSED_CELLS = f'(?:(?:"{QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+'
+# Lines after which a quoted cell is open: for lines that begin outside quotes, and for those that begin inside.
+OPENS = f'^{CLOSED_CELLS}"{QUOTED}\\z'
+STAYS_OPEN = f'^{QUOTED}(?:"[^,]*+,{CLOSED_CELLS}"{QUOTED})?+\\z'
+# A record that runs over several lines and more characters than this has a quote that was never closed: the file can't be parsed.
+LONGEST_BROKEN_RECORD = 131_072
+UNPARSABLE = "\x00"  # stands for such a record; like any control character it makes the file unreadable
+
 
 def raw_cells(record_col: str) -> F.Column:
     """Cells of one CSV record as written, quotes included."""
@@ -69,6 +79,68 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _open_after(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Turn `outside` and `inside`, the state after each row (1: a quote is open) by the state before it, into the state after all rows
+    of the group so far, by the state before the group.
+
+    A row fixes the state, keeps it, or flips it. So the state is that of the last fixing row, flipped as often as rows have flipped since.
+    """
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.sum(F.when(F.col("outside") > F.col("inside"), 1).otherwise(0)).over(so_far)
+    fixed = F.last(F.when(F.col("outside") == F.col("inside"), (F.col("outside") + F.col("__flips")) % 2), ignorenulls=True).over(so_far)
+    return (
+        rows.withColumn("__flips", flips)
+        .withColumn("__fixed", fixed)
+        .withColumn("outside", (F.coalesce("__fixed", F.lit(0)) + F.col("__flips")) % 2)
+        .withColumn("inside", (F.coalesce("__fixed", F.lit(1)) + F.col("__flips")) % 2)
+        .drop("__flips", "__fixed")
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Report lines in which a record with line breaks between quotes is one line, under the number of its first.
+
+    Only files in which some line leaves a quote open are worked on; one scan finds them. Whether a line begins inside quotes depends on
+    all lines before it, so states are followed within blocks of lines and then from block to block.
+    """
+    broken = lines.filter(F.contains("text", F.lit('"')) & F.col("text").rlike(OPENS)).select("file_id").distinct()
+    if broken.isEmpty():
+        return lines
+    states = (
+        lines.join(broken, "file_id", "left_semi")
+        .select("file_id", F.col("line_no").cast("long").alias("line_no"), F.coalesce("text", F.lit("")).alias("text"))
+        .dropDuplicates(["file_id", "line_no"])
+        .withColumn("blk", F.floor(F.col("line_no") / BLOCK))
+        .withColumn("outside", F.col("text").rlike(OPENS).cast("int"))
+        .withColumn("inside", F.col("text").rlike(STAYS_OPEN).cast("int"))
+    )
+    states = _open_after(states, ["file_id", "blk"], "line_no")
+    blocks = states.groupBy("file_id", "blk").agg(*[F.max_by(c, "line_no").alias(c) for c in ("outside", "inside")])
+    by_file = Window.partitionBy("file_id").orderBy("blk")
+    entered = _open_after(blocks, ["file_id"], "blk").select("file_id", "blk", F.lag("outside", 1, 0).over(by_file).alias("entered"))
+
+    in_block = Window.partitionBy("file_id", "blk").orderBy("line_no")
+    after = F.when(F.col("entered") == 0, F.col("outside")).otherwise(F.col("inside"))
+    placed = (
+        states.join(entered, ["file_id", "blk"])
+        .withColumn("after", after)
+        .withColumn("begins", F.when(F.coalesce(F.lag("after").over(in_block), "entered") == 0, F.col("line_no")))
+    )
+    last = placed.groupBy("file_id", "blk").agg(F.max("begins").alias("last"))
+    earlier = last.select("file_id", "blk", F.max("last").over(by_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    first = F.coalesce(F.max("begins").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "earlier")
+    placed = placed.join(earlier, ["file_id", "blk"]).select("file_id", first.alias("first"), "line_no", "text")
+
+    key = ["file_id", "first"]
+    sizes = placed.groupBy(*key).agg((F.sum(F.length("text") + 1) > LONGEST_BROKEN_RECORD).alias("long"), (F.count("*") > 1).alias("several"))
+    endless = sizes.filter("long and several").select(*key, F.lit(UNPARSABLE).alias("text"))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    joined = placed.join(endless.select(*key), key, "left_anti").groupBy(*key).agg(F.array_join(F.transform(parts, lambda p: p["text"]), "\n").alias("text"))
+    kind = lines.schema["line_no"].dataType
+    mended = joined.unionByName(endless).select("file_id", F.col("first").cast(kind).alias("line_no"), "text")
+    return lines.select("file_id", "line_no", "text").join(broken, "file_id", "left_anti").unionByName(mended)
+
+
 def numbered_records(lines: DataFrame) -> DataFrame:
     """Non-empty records with their CSV record number (1 is the header): file_id, line_no, line_number, record.
 

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from assayflow.session import BASE_CONF, UNION_PARTITIONING
+
 # Tables of the sample-tracking domain, one Parquet snapshot each.
 DOMAIN_TABLES = (
     "centres",
@@ -25,7 +27,11 @@ DOMAIN_TABLES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one snapshot `<folder>/<name>.parquet`."""
+    """Read one snapshot `<folder>/<name>.parquet`.
+
+    Jobs may get a session that was built elsewhere, so the setting that keeps aggregates over unions right is made here too.
+    """
+    spark.conf.set(UNION_PARTITIONING, BASE_CONF[UNION_PARTITIONING])
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
