@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
 
+from assayflow.functions.digests import digest_groups
 from assayflow.plans import message_queries, report_checks, report_ingest, store_queries
 
 PLANNED = [
@@ -46,3 +48,17 @@ def test_warehouse_read_pushes_filters_to_the_scan(spark):
         "ReadSchema: struct<id:bigint,root_sample_id:string,rna_id:string,plate_barcode:string,coordinate:string,"
         "result:string,filtered_positive:boolean,updated_at:timestamp,is_current:boolean>" in plan
     )
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+def test_records_are_not_shuffled_for_few_repeats(spark, sf001):
+    assert "hashpartitioning" not in _plan(report_checks.validate_rows(spark, sf001))
+
+
+def test_copies_of_lines_are_dropped_without_a_second_shuffle(spark):
+    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (1, 2, "b"), (2, 1, "a")], "file int, line int, text string")
+    found = digest_groups(rows, "file", ["line"], "text", "md5", "\n", distinct=True)
+    assert _plan(found).count("Exchange hashpartitioning") == 1
+    assert {r.file: r.digest for r in found.collect()} == {1: hashlib.md5(b"a\nb").hexdigest(), 2: hashlib.md5(b"a").hexdigest()}
