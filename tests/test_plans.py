@@ -53,6 +53,13 @@ def test_warehouse_read_pushes_filters_to_the_scan(spark):
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
+
+def test_issues_are_gathered_once(spark, sf001):
+    run = report_ingest.scheduled_run(spark, sf001)
+    for df in (run.summary, run.outcomes, run.import_log):
+        assert "fully_valid" not in _plan(df)
+
+
 def test_records_are_not_shuffled_for_few_repeats(spark, sf001):
     assert "hashpartitioning" not in _plan(report_checks.validate_rows(spark, sf001))
 
