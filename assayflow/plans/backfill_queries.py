@@ -143,9 +143,11 @@ def backfill_uuids(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     plates = backfill.uuid_backfill_candidates(t.stored_samples, t.source_plates, t.warehouse_samples, require_no_plate_uuid=True)
-    s = t.stored_samples.join(plates, "plate_barcode", "left_semi")
-    filled = backfill.fill_sample_uuids(s)
+    s = t.stored_samples.select("sample_id", "plate_barcode", "lab_id", "created_at", "sample_uuid", "plate_uuid")
+    # Every table that is written reads these samples, so their plates are checked once.
+    filled = cut_lineage(backfill.fill_sample_uuids(s.join(plates, "plate_barcode", "left_semi")))
     attached, registered = backfill.attach_plates(filled, t.source_plates, RUN_TIME)
+    attached = cut_lineage(attached)
     wh = t.warehouse_samples.select("sample_id").join(attached.select("sample_id", "plate_barcode"), "sample_id")
     lab = attached.groupBy("plate_barcode").agg(
         F.min_by(F.col("lab_id"), F.struct("created_at", "sample_id")).alias("lab_id"), F.count("*").alias("samples_updated")

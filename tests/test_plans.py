@@ -8,7 +8,7 @@ import os
 import pytest
 
 from assayflow.functions.digests import digest_groups
-from assayflow.plans import message_queries, report_checks, report_ingest, store_queries
+from assayflow.plans import backfill_queries, message_queries, report_checks, report_ingest, store_queries
 
 PLANNED = [
     report_checks.validate_rows,
@@ -69,3 +69,11 @@ def test_copies_of_lines_are_dropped_without_a_second_shuffle(spark):
     found = digest_groups(rows, "file", ["line"], "text", "md5", "\n", distinct=True)
     assert _plan(found).count("Exchange hashpartitioning") == 1
     assert {r.file: r.digest for r in found.collect()} == {1: hashlib.md5(b"a\nb").hexdigest(), 2: hashlib.md5(b"a").hexdigest()}
+
+
+def test_uuid_backfill_checks_plates_once(spark, sf001, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(backfill_queries, "_done", lambda spark, changes, report, **more: seen.update(vars(changes), report=report, **more))
+    backfill_queries.backfill_uuids(spark, sf001)
+    plans = {name: _plan(df) for name, df in seen.items() if df is not None}
+    assert len(plans) == 5 and not any("bool_and" in p or "__w" in p for p in plans.values())
