@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -15,6 +16,7 @@ from assayflow.llm.benchmark_overlap import contaminated_documents, without_benc
 from assayflow.llm.mixing import mix_to_targets
 from assayflow.llm.phrase_fingerprint import fingerprint, likeness
 from assayflow.llm.quality import train_quality
+from assayflow.llm.text_bytes import SubstringHashes
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -106,6 +108,13 @@ def test_passages_of_over_50_words_are_cut(spark):
     assert left == {k: row[:61] + row[112:] if k < 3 else row for k, row in enumerate(rows)}
 
 
+def test_aligned_windows_are_hashed_like_all_others():
+    data = np.frombuffer(" ".join(words(random.Random(5), 40)).encode(), np.uint8)
+    hashes = SubstringHashes(data)
+    for step in (1, 4, 7):
+        assert hashes.windows(32, step).tolist() == hashes.windows(32).tolist()[::step]
+
+
 def test_repeated_words_match_brute_force(spark, corpus):
     size = 51
     signs = "".join(chr(0x4E00 + k) for k in range(70))
