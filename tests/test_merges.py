@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,26 @@ def sample(sid, root, rna, result="Positive", plate="P1", well="A01", minutes=0,
     return row
 
 
+def test_touched_rows_are_found_without_moving_whole_rows(spark, schemas, tmp_path, capsys):
+    rows = [
+        dict(sample(f"s{k}", f"R{k}", f"P1_A0{k}", consortium_id=f"C-{k}", sample_uuid=f"u-{k}"), id=k, is_current=True) for k in range(1, 8)
+    ]
+    frame(spark, schemas["warehouse_samples"], rows).write.parquet(str(tmp_path / "warehouse"))
+    stored = spark.read.parquet(str(tmp_path / "warehouse"))
+    batch = frame(spark, schemas["warehouse_samples"], [
+        sample("s1", "N1", "N1"),                      # sample id
+        sample("n2", "N2", "P1_A02", result="Void"),   # RNA id
+        sample("n3", "r3", "p1_a03"),                  # key in other case
+        sample("n4", "N4", "N4", consortium_id="C-4"),
+        sample("n5", "N5", None, sample_uuid="u-5"),
+    ])
+    touched = warehouse.touched_rows(stored, batch)
+    touched.explain("formatted")
+    widths = [int(n) for n in re.findall(r"Scan parquet[^\n]*\nOutput \[(\d+)\]", capsys.readouterr().out)]
+    assert widths.count(len(stored.columns)) == 1
+    assert sorted(r.id for r in touched.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_conflicting_ids_are_reported_and_not_merged(spark, schemas):
     stored = frame(spark, schemas["warehouse_samples"], [
         dict(sample("s1", "R1", "P1_A01", consortium_id="C-1"), id=1, is_current=True),
