@@ -6,8 +6,10 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayflow.functions.digests import digest_groups
+from assayflow.operators import validate
 from assayflow.plans import backfill_queries, message_queries, report_checks, report_ingest, store_queries
 
 PLANNED = [
@@ -60,6 +62,19 @@ def test_issues_are_gathered_once(spark, sf001):
         assert "fully_valid" not in _plan(df)
 
 
+def test_store_steps_carry_only_what_they_decide_by(spark, sf001):
+    run = report_ingest.scheduled_run(spark, sf001)
+    details = ["coordinate", "viral_prep_id", "rna_pcr_id", "ch1_target", "ch1_cq"]
+    for step in (run.plated, run.identified, run.inserts):
+        assert not set(details) & set(step.columns)
+
+    judged = validate.validated_records(run.to_judge, run.record_lines, run.t.centres)
+    read = judged.withColumn("ch1_cq", F.col("ch1_cq_value")).join(run.inserts.filter("inserted").select("file_id", "line_number"), ["file_id", "line_number"])
+    columns = ["file_name", "line_number", "root_sample_id", *details]
+    stored = run.new_samples.select(*columns).collect()
+    assert stored and sorted(stored, key=str) == sorted(read.select(*columns).collect(), key=str)
+
+
 def test_records_are_not_shuffled_for_few_repeats(spark, sf001):
     assert "hashpartitioning" not in _plan(report_checks.validate_rows(spark, sf001))
 
