@@ -92,3 +92,10 @@ def test_uuid_backfill_checks_plates_once(spark, sf001, monkeypatch):
     backfill_queries.backfill_uuids(spark, sf001)
     plans = {name: _plan(df) for name, df in seen.items() if df is not None}
     assert len(plans) == 5 and not any("bool_and" in p or "__w" in p for p in plans.values())
+
+
+def test_record_cells_are_trimmed_once(spark):
+    """Not once per check and header that reads them: trimming is most of the work of judging a record."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = report_checks.check_vocabularies(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("trim(") < 12

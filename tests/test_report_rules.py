@@ -137,3 +137,16 @@ def test_cells_keep_quoted_commas(spark):
     rows = {r["line_number"]: r["cells"] for r in reports.scan_reports(f, lines).collect()}
     assert rows[2] == ["1", "x, y", ""]
     assert rows[3] == ["q", 'say "hi"', ""]
+
+
+def test_cells_are_unquoted_and_trimmed_in_any_record(spark):
+    # Made-up records: plain, with other white space than spaces, with quotes, with letters beyond ASCII.
+    records = {
+        " a , b c,, ": ["a", "b c", "", ""],
+        "\ta\u00a0,b\t ,": ["a", "b", ""],
+        '" x, y ", "z","say ""hi"""': ["x, y", '"z"', 'say "hi"'],
+        "\u2003é ,ß": ["é", "ß"],
+        "one": ["one"],
+    }
+    rows = spark.createDataFrame([(r,) for r in records], "record string").withColumn("raw", reports.raw_cells("record"))
+    assert {r["record"]: r["cells"] for r in rows.withColumn("cells", reports.trimmed_cells("record", "raw")).collect()} == records
